@@ -44,3 +44,23 @@ def checkpointed(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared root (never reused)."""
+    import uuid
+
+    return work_path(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def write_table(df, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None):
+    """Write ``df`` as Parquet at ``path`` and return it read back from there.
+
+    Reading back gives later steps a plan rooted at the written files, so
+    they neither recompute the lineage nor depend on executors that made it.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
