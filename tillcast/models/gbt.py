@@ -1,0 +1,123 @@
+"""Boosted-tree horizon models: one global squared-error model per target y_t_plus_h.
+
+Two presets mirror the candidate learners: a leaf-limited learner (depth 6,
+so at most 64 leaves, at least 20 rows per leaf, early stopping on L1) and a
+depth-limited one (depth 8, no early stopping). MLlib grows trees level by
+level and samples features per node; it has no leaf cap or L2 leaf penalty,
+so results are not numerically those of other boosting libraries.
+
+Training data is assembled once into a cached feature vector and reused by
+every horizon; fitting, scoring and the per-round error curve all run as
+Spark jobs, and only the curve (one number per round) reaches the driver.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.config import DEFAULT_CONFIG, ForecastConfig
+
+
+@dataclass(frozen=True)
+class GbtPreset:
+    name: str
+    max_iter: int = 500
+    step_size: float = 0.05
+    max_depth: int = 8
+    min_instances_per_node: int = 1
+    subsampling_rate: float = 0.8
+    feature_subset: str = "0.8"
+    max_bins: int = 256
+    seed: int = 42
+    early_stopping_rounds: int | None = None
+
+    def estimator(self, label: str, max_iter: int | None = None) -> GBTRegressor:
+        return GBTRegressor(
+            featuresCol="features", labelCol=label, predictionCol="prediction",
+            lossType="squared", maxIter=max_iter or self.max_iter, stepSize=self.step_size,
+            maxDepth=self.max_depth, minInstancesPerNode=self.min_instances_per_node,
+            subsamplingRate=self.subsampling_rate, featureSubsetStrategy=self.feature_subset,
+            maxBins=self.max_bins, seed=self.seed, cacheNodeIds=True, checkpointInterval=10)
+
+
+LEAF_LIMITED = GbtPreset("gbt_leaf_limited", max_depth=6, min_instances_per_node=20,
+                         max_bins=255, early_stopping_rounds=50)
+DEPTHWISE = GbtPreset("gbt_depthwise", max_depth=8, max_bins=256)
+CANDIDATES = (LEAF_LIMITED, DEPTHWISE)
+
+
+def with_trees(preset: GbtPreset, trees: int) -> GbtPreset:
+    return replace(preset, max_iter=trees)
+
+
+def assemble(features: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
+             keep: tuple[str, ...] = ("store_id", "item_id", "date")) -> DataFrame:
+    """Keys, the 23 features as one vector, and the targets present in ``features``."""
+    vec = VectorAssembler(inputCols=cfg.features, outputCol="features", handleInvalid="error")
+    cast = features.select(*keep, *[F.col(c).cast("double").alias(c) for c in cfg.features],
+                           *[F.col(t).cast("double").alias(t) for t in cfg.targets if t in features.columns])
+    return vec.transform(cast).select(*keep, "features",
+                                      *[t for t in cfg.targets if t in features.columns])
+
+
+def stopping_round(curve: list[float], patience: int) -> tuple[int, int]:
+    """(best round, last round) of an error curve, rounds counted from 1.
+
+    Training stops at the first round with ``patience`` rounds since the last
+    new minimum (or at the end); the best round is the earliest minimum.
+    """
+    best, best_err = 1, float("inf")
+    for r, err in enumerate(curve, start=1):
+        if err < best_err:
+            best, best_err = r, err
+        if r - best >= patience:
+            return best, r
+    return best, len(curve)
+
+
+@dataclass
+class HorizonFit:
+    horizon: int
+    target: str
+    model: GBTRegressionModel
+    best_round: int
+    curve: list[float] | None = None
+
+
+def fit_horizon(train: DataFrame, horizon: int, preset: GbtPreset,
+                valid: DataFrame | None = None) -> HorizonFit:
+    """Fit one horizon; with early stopping, refit at the best round on ``valid``'s curve."""
+    target = f"y_t_plus_{horizon}"
+    model = preset.estimator(target).fit(train)
+    if preset.early_stopping_rounds is None or valid is None:
+        return HorizonFit(horizon, target, model, preset.max_iter)
+    curve = list(model.evaluateEachIteration(valid.select("features", target), "absolute"))
+    best, _ = stopping_round(curve, preset.early_stopping_rounds)
+    if best < preset.max_iter:
+        model = preset.estimator(target, max_iter=best).fit(train)
+    return HorizonFit(horizon, target, model, best, curve)
+
+
+def fit_horizons(train: DataFrame, preset: GbtPreset, valid: DataFrame | None = None,
+                 cfg: ForecastConfig = DEFAULT_CONFIG) -> list[HorizonFit]:
+    """One model per horizon (seven separate models by default)."""
+    return [fit_horizon(train, h, preset, valid) for h in range(1, cfg.horizon + 1)]
+
+
+def predict_long(fits: list[HorizonFit], matrix: DataFrame, model_name: str) -> DataFrame:
+    """Score every row at every horizon: (model, keys, date, horizon, actual, prediction)."""
+    out = None
+    for fit in fits:
+        scored = fit.model.transform(matrix)
+        actual = (F.col(fit.target).cast("bigint") if fit.target in matrix.columns
+                  else F.lit(None).cast("bigint"))
+        part = scored.select(F.lit(model_name).alias("model"), "store_id", "item_id", "date",
+                             F.lit(fit.horizon).alias("horizon"), actual.alias("actual"),
+                             F.col("prediction"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -1,0 +1,30 @@
+"""Saving and loading the horizon models of a training run under versioned names."""
+
+from __future__ import annotations
+
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+
+
+def model_path(root: str, target: str, version: int, run_date: str) -> str:
+    """``<root>/<target>_v<version>_<yyyymmdd>``."""
+    return f"{root.rstrip('/')}/{target}_v{version}_{run_date}"
+
+
+def save_models(spark: SparkSession, fits, root: str, run_date: str, version: int = 1) -> DataFrame:
+    """Write one model per horizon (overwriting the same names) and a manifest table."""
+    rows = []
+    for fit in fits:
+        path = model_path(root, fit.target, version, run_date)
+        fit.model.write().overwrite().save(path)
+        rows.append((fit.horizon, fit.target, version, run_date, path))
+    manifest = spark.createDataFrame(
+        rows, "horizon int, target string, version int, run_date string, path string")
+    manifest.write.mode("overwrite").json(f"{root.rstrip('/')}/manifest_v{version}_{run_date}")
+    return manifest
+
+
+def load_models(spark: SparkSession, root: str, run_date: str, version: int = 1) -> dict[int, GBTRegressionModel]:
+    """Restore the model set of one run from its manifest."""
+    manifest = spark.read.json(f"{root.rstrip('/')}/manifest_v{version}_{run_date}")
+    return {int(r["horizon"]): GBTRegressionModel.load(r["path"]) for r in manifest.collect()}
