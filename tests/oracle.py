@@ -83,7 +83,7 @@ def assert_same_keyed(df, data_dir: str, sql: str, keys: list[str], scratch: str
     n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
     n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
     assert n_got == n_want, (n_got, n_want)
-    types = dict(con.execute("SELECT column_name, data_type FROM (DESCRIBE want)").fetchall())
+    types = dict(con.execute("SELECT column_name, column_type FROM (DESCRIBE want)").fetchall())
     on = " AND ".join(f"g.{k} IS NOT DISTINCT FROM w.{k}" for k in keys)
     checks = []
     for c in want_cols:
