@@ -102,7 +102,7 @@ def test_series_length_edges(spark):
 
 def test_zero_lagged_price_drops_row(spark):
     base = ramp(spark, days=36)
-    zero = base.withColumn("avg_price", F.when(F.col("date") == D(2025, 1, 29), 0.0)
+    zero = base.withColumn("avg_price", F.when(F.col("date") == D(2025, 1, 22), 0.0)
                            .otherwise(F.col("avg_price")))
     assert build_features(zero).count() == 0
 
