@@ -63,6 +63,8 @@ REPORTS = [
     (bj.naive_wape_by_store, bj.NAIVE_WAPE_BY_STORE_SQL),
     (bj.forecast_bias_by_horizon, bj.FORECAST_BIAS_BY_HORIZON_SQL),
     (bj.rolling_origin_backtest, bj.ROLLING_ORIGIN_BACKTEST_SQL),
+    (bj.candidate_forecast_scores, bj.CANDIDATE_FORECAST_SCORES_SQL),
+    (bj.forecast_selection_gate, bj.FORECAST_SELECTION_GATE_SQL),
     (ij.ingest_and_split, ij.INGEST_AND_SPLIT_SQL),
     (ij.upsert_late_records, ij.UPSERT_LATE_RECORDS_SQL),
 ]

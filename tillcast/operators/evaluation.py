@@ -59,6 +59,32 @@ def seasonal_naive_forecast(features: DataFrame, panel: DataFrame,
                     "actual", F.col("past_units").cast("double").alias("prediction")))
 
 
+def seasonal_lag_columns(cfg: ForecastConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """Units of date + h - naive_lag for h = 1..horizon, as per-series lags of the dense panel.
+
+    Row offsets equal days in the dense panel, so the same-weekday value is
+    a lag of ``naive_lag - h`` rows; no join back to the panel is needed.
+    """
+    from tillcast.operators.panel import series_window
+
+    w = series_window()
+    out = {}
+    for h in range(1, cfg.horizon + 1):
+        k = cfg.naive_lag - h
+        out[f"_seasonal_{h}"] = F.col("units_sold") if k == 0 else F.lag("units_sold", k).over(w)
+    return out
+
+
+def seasonal_from_columns(features: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
+                          model: str = "seasonal_naive") -> DataFrame:
+    """Seasonal-naive predictions from the ``_seasonal_h`` columns of the feature rows."""
+    pairs = F.array(*[
+        F.struct(F.lit(h).alias("horizon"), F.col(f"y_t_plus_{h}").alias("actual"),
+                 F.col(f"_seasonal_{h}").cast("double").alias("prediction"))
+        for h in range(1, cfg.horizon + 1)])
+    return features.select(F.lit(model).alias("model"), "store_id", "item_id", "date", F.inline(pairs))
+
+
 def error_totals(preds: DataFrame) -> list[Column]:
     a, p = F.col("actual"), F.col("prediction")
     return [

@@ -17,8 +17,8 @@ from tillcast.operators import evaluation as ev
 from tillcast.operators import features as feat
 from tillcast.operators import panel as pnl
 from tillcast.operators import split
-from tillcast.plans.panel_jobs import FEATURE_TABLE_SQL, build_features
-from tillcast.sources.storage import checkpointed
+from tillcast.plans.panel_jobs import DENSE_DAILY_PANEL_SQL, FEATURE_TABLE_SQL, build_features
+from tillcast.sources.storage import materialize
 from tillcast.sources.tables import read_sales
 
 CANDIDATES = ("naive_lag7", "seasonal_naive", "rolling_mean_7")
@@ -26,7 +26,7 @@ CANDIDATES = ("naive_lag7", "seasonal_naive", "rolling_mean_7")
 
 def test_features(spark: SparkSession, data_dir: str,
                   cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    ft = checkpointed(build_features(read_sales(spark, data_dir), cfg))
+    ft = materialize(build_features(read_sales(spark, data_dir), cfg))
     return split.test_rows(ft, cfg.split_fraction)
 
 
@@ -43,13 +43,19 @@ def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_predictions(spark: SparkSession, data_dir: str,
                           cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Long predictions of the three rule candidates on the test split, with position."""
+    """Long predictions of the three rule candidates on the test split, with position.
+
+    The seasonal-naive inputs are extra lags computed in the same per-series
+    window pass as the features, so the panel is built once.
+    """
     rollup = pnl.daily_rollup(read_sales(spark, data_dir))
     panel = pnl.dense_panel(rollup)
-    ft = checkpointed(feat.drop_incomplete(feat.add_features(panel, cfg)))
-    test = split.test_rows(ft, cfg.split_fraction)
+    table = feat.add_features(panel, cfg)
+    cols = list(table.columns)
+    extended = table.withColumns(ev.seasonal_lag_columns(cfg)).dropna(subset=cols)
+    test = split.test_rows(materialize(extended), cfg.split_fraction)
     preds = (ev.naive_forecast(test, cfg)
-             .unionByName(ev.seasonal_naive_forecast(test, panel, cfg))
+             .unionByName(ev.seasonal_from_columns(test, cfg))
              .unionByName(ev.rolling_mean_forecast(test, cfg, 7)))
     pos = F.array_position(F.array(*[F.lit(m) for m in CANDIDATES]), F.col("model")).cast("int")
     return preds.withColumn("position", pos)
@@ -71,7 +77,7 @@ def forecast_selection_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_origin_backtest(spark: SparkSession, data_dir: str,
                             fractions: tuple[float, ...] = (0.6, 0.7, 0.8, 0.9)) -> DataFrame:
     """Naive WAPE per horizon at several cutoffs, all cutoffs scored in one pass."""
-    ft = checkpointed(build_features(read_sales(spark, data_dir)))
+    ft = materialize(build_features(read_sales(spark, data_dir)))
     d = day_number("date")
     qs = ft.agg(F.percentile(d, F.array(*[F.lit(f) for f in fractions]))).scalar()
     preds = ev.naive_forecast(ft)
@@ -196,3 +202,41 @@ SELECT fraction, cutoff_date, horizon, CAST(count(*) AS BIGINT) AS rows,
        sum(abs(actual - prediction)) / NULLIF(sum(actual), 0) AS wape
 FROM p GROUP BY fraction, cutoff_date, horizon
 """
+
+CANDIDATE_LONG_SQL = f"""
+WITH t AS ({TEST_ROWS_SQL}),
+p AS ({DENSE_DAILY_PANEL_SQL}),
+h AS (SELECT CAST(unnest(range(1, 8)) AS INTEGER) AS horizon),
+l AS (
+  SELECT t.store_id, t.item_id, t.date, h.horizon, t.units_sold_lag_7, t.rolling_mean_7,
+         CASE h.horizon WHEN 1 THEN y_t_plus_1 WHEN 2 THEN y_t_plus_2 WHEN 3 THEN y_t_plus_3
+              WHEN 4 THEN y_t_plus_4 WHEN 5 THEN y_t_plus_5 WHEN 6 THEN y_t_plus_6
+              ELSE y_t_plus_7 END AS actual
+  FROM t, h)
+SELECT 'naive_lag7' AS model, 1 AS position, horizon, actual, CAST(units_sold_lag_7 AS DOUBLE) AS prediction FROM l
+UNION ALL
+SELECT 'seasonal_naive', 2, l.horizon, l.actual, CAST(p.units_sold AS DOUBLE)
+FROM l JOIN p ON p.store_id = l.store_id AND p.item_id = l.item_id
+             AND p.date = CAST(l.date + (l.horizon - 7) * INTERVAL 1 DAY AS DATE)
+UNION ALL
+SELECT 'rolling_mean_7', 3, horizon, actual, rolling_mean_7 FROM l
+"""
+
+CANDIDATE_FORECAST_SCORES_SQL = f"""
+WITH s AS (
+  SELECT model, position, horizon, sum(abs(actual - prediction)) AS ae, sum(actual) AS tot, count(*) AS n
+  FROM ({CANDIDATE_LONG_SQL}) GROUP BY model, position, horizon)
+SELECT model, CAST(position AS INTEGER) AS position, horizon, ae / NULLIF(tot, 0) AS wape, ae / n AS mae,
+       sum(ae) OVER (PARTITION BY model) / NULLIF(sum(tot) OVER (PARTITION BY model), 0) AS pooled_wape,
+       avg(ae / NULLIF(tot, 0)) OVER (PARTITION BY model) AS mean_wape
+FROM s
+"""
+
+FORECAST_SELECTION_GATE_SQL = f"""
+WITH m AS (SELECT DISTINCT model, position, mean_wape FROM ({CANDIDATE_FORECAST_SCORES_SQL})),
+w AS (SELECT model, mean_wape FROM m WHERE mean_wape IS NOT NULL ORDER BY mean_wape, position LIMIT 1),
+b AS (SELECT max(mean_wape) AS baseline_mean_wape FROM m WHERE model = 'naive_lag7')
+SELECT w.model AS winner, w.mean_wape AS winner_mean_wape, b.baseline_mean_wape,
+       coalesce(w.mean_wape <= b.baseline_mean_wape, false) AS passed
+FROM b LEFT JOIN w ON true
+"""

@@ -14,7 +14,7 @@ from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.operators import features as feat
 from tillcast.operators import panel as pnl
 from tillcast.operators import split
-from tillcast.sources.storage import checkpointed
+from tillcast.sources.storage import materialize
 from tillcast.sources.tables import read_sales
 
 
@@ -61,12 +61,12 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_cutoff_date(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Exact 0.8 date quantile of the feature table over rows, and the split sizes."""
-    return split.split_summary(checkpointed(build_features(read_sales(spark, data_dir))), fraction)
+    return split.split_summary(materialize(build_features(read_sales(spark, data_dir))), fraction)
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Approximate cutoff date (percentile_approx) with exact split sizes."""
-    return split.approx_split_summary(checkpointed(build_features(read_sales(spark, data_dir))),
+    return split.approx_split_summary(materialize(build_features(read_sales(spark, data_dir))),
                                       fraction)
 
 
@@ -94,7 +94,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_matrix(spark: SparkSession, data_dir: str, split_name: str = "train",
                  cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keys, the 23 model features as one double array, and the seven targets."""
-    ft = checkpointed(build_features(read_sales(spark, data_dir), cfg))
+    ft = materialize(build_features(read_sales(spark, data_dir), cfg))
     train, test = split.time_split(ft, cfg.split_fraction)
     part = train if split_name == "train" else test
     return matrix(part, cfg)

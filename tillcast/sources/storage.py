@@ -35,15 +35,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def checkpointed(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def materialize(df):
+    """Materialise ``df`` as a Parquet table in a fresh run folder of the shared root.
 
     Used where one expensive plan (the feature table) feeds several results,
     such as a quantile cutoff and the split it defines: the plan runs once,
-    and a lost executor re-reads the checkpoint instead of recomputing it.
+    later reads prune to the columns they need, and a lost executor re-reads
+    the written files instead of recomputing the lineage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
