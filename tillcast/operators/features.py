@@ -16,15 +16,6 @@ from tillcast.functions import calendar as cal
 from tillcast.operators.panel import PANEL_COLUMNS, series_window
 
 
-def calendar_parts(df: DataFrame) -> DataFrame:
-    return df.withColumns({
-        "day_of_week": cal.day_of_week("date"),
-        "week_of_year": cal.iso_week("date"),
-        "is_month_start": cal.is_month_start("date"),
-        "is_month_end": cal.is_month_end("date"),
-    })
-
-
 def running_totals(panel: DataFrame) -> DataFrame:
     """Row number and running sums of units, squared units and promotion days per series.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.config import SALES_COLUMNS, SERIES_KEYS
+from tillcast.config import SERIES_KEYS
 from tillcast.functions.calendar import day_number
 from tillcast.functions.stats import ratio
 
@@ -190,5 +190,3 @@ def product_tag_counts(products: DataFrame) -> DataFrame:
                              F.explode(F.array_distinct("tags")).alias("tag"))
     return tagged.groupBy("category", "tag").agg(F.count_distinct("item_id").alias("items"))
 
-
-SALES_COLUMN_LIST = list(SALES_COLUMNS)

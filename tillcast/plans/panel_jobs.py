@@ -25,9 +25,11 @@ def build_features(sales: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
 
     Rollup, dense grid, per-series fills, shared calendar, calendar parts,
     lags, rolling statistics, price and promotion features, targets, and the
-    drop of incomplete rows.
+    drop of incomplete rows. The rollup feeds the grid bounds, the grid join
+    and the calendar, so it is materialised once instead of re-aggregating
+    the raw records three times.
     """
-    rollup = pnl.daily_rollup(sales)
+    rollup = materialize(pnl.daily_rollup(sales))
     panel = pnl.dense_panel(rollup, spec)
     table = feat.add_features(panel, cfg, with_targets)
     return feat.drop_incomplete(table) if drop else table
