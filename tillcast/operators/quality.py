@@ -45,8 +45,13 @@ def latest_versions(sales: DataFrame) -> DataFrame:
 
 
 def record_id_conflicts(sales: DataFrame) -> DataFrame:
-    """Record ids seen with two or more distinct rows, with their copies and unit values."""
-    rows = sales.groupBy(*sales.columns).agg(F.count("*").alias("_copies"))
+    """Record ids seen with two or more distinct rows, with their copies and unit values.
+
+    Records are hash-partitioned by record_id once; both the distinct-row
+    count and the per-id summary then run inside that partitioning. Copies of
+    one id are few, so no partition holds a hot key.
+    """
+    rows = sales.repartition("record_id").groupBy(*sales.columns).agg(F.count("*").alias("_copies"))
     per = rows.groupBy("record_id").agg(
         F.count("*").alias("versions"),
         F.sum("_copies").cast("bigint").alias("copies"),
