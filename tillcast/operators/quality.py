@@ -26,14 +26,14 @@ def latest_versions(sales: DataFrame) -> DataFrame:
 
     conflict is true when those latest rows differ; the row kept is then the
     one with the largest units_sold (nulls lowest, remaining ties broken by
-    the row's other values). A record's copies are few, so each record_id
-    group is small whatever the table size.
+    the row's other values). Exact copies are collapsed first with map-side
+    partial aggregation, so even a record id repeated across a large share of
+    the table reaches the per-id step as a handful of distinct versions.
     """
-    w = Window.partitionBy("record_id")
-    latest = (sales.withColumn("_last", F.max("loaded_at").over(w))
-              .where(F.col("loaded_at") == F.col("_last")).drop("_last")
-              .dropDuplicates())
+    distinct = sales.dropDuplicates()
     cols = list(sales.columns)
+    newest = distinct.groupBy("record_id").agg(F.max("loaded_at").alias("_last"))
+    latest = distinct.join(newest, "record_id").where(F.col("loaded_at") == F.col("_last")).drop("_last")
     others = [c for c in cols if c not in ("record_id", "units_sold")]
     order = F.struct(F.col("units_sold").isNotNull().alias("has_units"), F.col("units_sold"),
                      *[F.col(c) for c in others])
@@ -47,11 +47,10 @@ def latest_versions(sales: DataFrame) -> DataFrame:
 def record_id_conflicts(sales: DataFrame) -> DataFrame:
     """Record ids seen with two or more distinct rows, with their copies and unit values.
 
-    Records are hash-partitioned by record_id once; both the distinct-row
-    count and the per-id summary then run inside that partitioning. Copies of
-    one id are few, so no partition holds a hot key.
+    Copies are counted per distinct row first (partial aggregation collapses
+    repeated copies map-side), then summarised per record id.
     """
-    rows = sales.repartition("record_id").groupBy(*sales.columns).agg(F.count("*").alias("_copies"))
+    rows = sales.groupBy(*sales.columns).agg(F.count("*").alias("_copies"))
     per = rows.groupBy("record_id").agg(
         F.count("*").alias("versions"),
         F.sum("_copies").cast("bigint").alias("copies"),

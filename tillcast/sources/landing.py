@@ -12,7 +12,7 @@ code generation with no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.sources.tables import SALES_LINE_SCHEMA
@@ -72,12 +72,14 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 def latest_deliveries(landing: DataFrame) -> DataFrame:
     """Lines of the latest delivery of each file, exact repeats removed.
 
-    One file is one store-week, so each file_name group is small.
+    The newest arrival per file is a grouped maximum (one row per file) joined
+    back to the lines, so a file holding a large share of all lines is never
+    gathered into one task; adaptive execution splits a skewed join side.
     """
-    w = Window.partitionBy("file_name")
-    return (landing.withColumn("_latest", F.max("received_at").over(w))
-            .where(F.col("received_at") == F.col("_latest")).drop("_latest")
-            .dropDuplicates())
+    lines = landing.dropDuplicates()
+    newest = lines.groupBy("file_name").agg(F.max("received_at").alias("_latest"))
+    return (lines.join(newest, "file_name").where(F.col("received_at") == F.col("_latest"))
+            .drop("_latest").select(*landing.columns))
 
 
 def split_good_bad(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
