@@ -2,8 +2,10 @@
 
 Offsets count rows, which equal days because the panel has one row per series
 and day. Every window expression shares one (store_id, item_id) partitioning
-and date ordering, so they run after a single sort, inside the partitioning
-the panel already has.
+and date ordering, so all of them run in one Window node after a single
+sort, inside the partitioning the panel already has. Rolling sums use three
+sliding frames (7, 14, 28 prior rows); the deviation comes from exact
+integer sums of units and squared units.
 """
 
 from __future__ import annotations
@@ -16,47 +18,28 @@ from tillcast.functions import calendar as cal
 from tillcast.operators.panel import PANEL_COLUMNS, series_window
 
 
-def running_totals(panel: DataFrame) -> DataFrame:
-    """Row number and running sums of units, squared units and promotion days per series.
-
-    A running (unbounded-preceding) frame is evaluated incrementally, one pass
-    per series; every fixed-width rolling statistic is then a difference of
-    two lagged running sums instead of a re-scan of its frame.
-    """
-    w = series_window()
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    u = F.col("units_sold")
-    promo = (F.col("promotion_discount_pct") > 0).cast("int")
-    return panel.select(
-        *[F.col(c) for c in PANEL_COLUMNS],
-        F.row_number().over(w).alias("_rn"),
-        F.sum(u).over(run).alias("_cs"),
-        F.sum(u * u).over(run).alias("_cq"),
-        F.sum(promo).over(run).alias("_cp"),
-    )
-
-
-def prior_sum(running: str, n: int) -> Column:
-    """Sum over the n rows before the current one, null unless all n exist."""
-    w = series_window()
-    total = F.lag(running, 1).over(w) - F.coalesce(F.lag(running, n + 1).over(w), F.lit(0))
-    return F.when(F.col("_rn") > n, total)
+def prior_frame(n: int) -> Window:
+    """The n rows before the current one in its series."""
+    return series_window().rowsBetween(-n, -1)
 
 
-def rolling_std(n: int) -> Column:
+def rolling_std(n: int, rn: Column) -> Column:
     """Sample standard deviation of the n prior units from exact integer sums."""
-    s, q = prior_sum("_cs", n), prior_sum("_cq", n)
+    u = F.col("units_sold")
+    s, q = F.sum(u).over(prior_frame(n)), F.sum(u * u).over(prior_frame(n))
     numerator = (F.lit(n) * q - s * s).cast("double")
-    return F.sqrt(F.greatest(numerator, F.lit(0.0)) / F.lit(float(n * (n - 1))))
+    return F.when(rn > n, F.sqrt(F.greatest(numerator, F.lit(0.0)) / F.lit(float(n * (n - 1)))))
 
 
 def feature_columns(cfg: ForecastConfig = DEFAULT_CONFIG, with_targets: bool = True) -> dict[str, Column]:
     """Name -> expression of every derived column, in feature-table order.
 
-    Expects the helper columns of :func:`running_totals`.
+    A rolling statistic is null unless all n prior rows exist in the series
+    (row number > n). Sums over the same frame share one sliding frame.
     """
     w = series_window()
     u = F.col("units_sold")
+    rn = F.row_number().over(w)
     out: dict[str, Column] = {
         "day_of_week": cal.day_of_week("date"),
         "week_of_year": cal.iso_week("date"),
@@ -66,19 +49,20 @@ def feature_columns(cfg: ForecastConfig = DEFAULT_CONFIG, with_targets: bool = T
     for k in cfg.lags:
         out[f"units_sold_lag_{k}"] = F.lag(u, k).over(w)
     for n in cfg.windows:
-        out[f"rolling_mean_{n}"] = prior_sum("_cs", n).cast("double") / F.lit(float(n))
+        out[f"rolling_mean_{n}"] = F.when(rn > n, F.sum(u).over(prior_frame(n)) / F.lit(float(n)))
     for n in cfg.windows:
-        out[f"rolling_std_{n}"] = rolling_std(n)
+        out[f"rolling_std_{n}"] = rolling_std(n, rn)
     m = cfg.max_window
-    out[f"rolling_max_{m}"] = F.when(
-        F.col("_rn") > m, F.greatest(*[F.lag(u, k).over(w) for k in range(1, m + 1)]))
+    out[f"rolling_max_{m}"] = F.when(rn > m, F.max(u).over(prior_frame(m)))
     out["zero_sales_flag"] = (u == 0).cast("int")
     lagged_price = F.lag("avg_price", cfg.price_lag).over(w)
     out[f"price_lag_{cfg.price_lag}"] = lagged_price
     out[f"price_change_pct_{cfg.price_lag}"] = F.try_divide(F.col("avg_price") - lagged_price,
                                                             lagged_price)
-    out["promo_flag"] = (F.col("promotion_discount_pct") > 0).cast("int")
-    out[f"promo_days_last_{cfg.promo_window}"] = prior_sum("_cp", cfg.promo_window).cast("bigint")
+    promo = (F.col("promotion_discount_pct") > 0).cast("int")
+    out["promo_flag"] = promo
+    out[f"promo_days_last_{cfg.promo_window}"] = F.when(
+        rn > cfg.promo_window, F.sum(promo).over(prior_frame(cfg.promo_window))).cast("bigint")
     dow_sin, dow_cos = cal.cyclic(cal.day_of_week("date"), 7)
     month_sin, month_cos = cal.cyclic("month", 12)
     out["dow_sin"], out["dow_cos"] = dow_sin, dow_cos
@@ -91,14 +75,10 @@ def feature_columns(cfg: ForecastConfig = DEFAULT_CONFIG, with_targets: bool = T
 
 def add_features(panel: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
                  with_targets: bool = True) -> DataFrame:
-    """Append every feature (and target) column to the dense panel.
-
-    Two Window nodes with the same partitioning and ordering: running sums,
-    then lags and leads of them. The second reuses the first one's sort.
-    """
+    """Append every feature (and target) column to the dense panel in one Window pass."""
     cols = feature_columns(cfg, with_targets)
-    return running_totals(panel).select(
-        *[F.col(c) for c in PANEL_COLUMNS], *[e.alias(name) for name, e in cols.items()])
+    return panel.select(*[F.col(c) for c in PANEL_COLUMNS],
+                        *[e.alias(name) for name, e in cols.items()])
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
