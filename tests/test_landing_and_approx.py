@@ -79,3 +79,29 @@ def test_approx_active_series_within_bound(spark, mid_dir):
     got = approx_jobs.approx_active_series_per_day(spark, mid_dir).collect()
     inside = sum(1 for r in got if abs(r.series - exact[r.date]) <= 0.05 * exact[r.date])
     assert len(got) == len(exact) and inside >= 0.95 * len(got)
+
+
+def test_approx_split_cutoff_rank_and_exact_sizes(spark, odd_dir):
+    from tillcast.plans import panel_jobs
+    from tillcast.plans.panel_jobs import build_features
+    from tillcast.sources.tables import read_sales
+
+    r = panel_jobs.approx_split_cutoff(spark, odd_dir).first()
+    ft = build_features(read_sales(spark, odd_dir))
+    n = ft.count()
+    below = ft.where(F.col("date") < F.lit(r.cutoff_date)).count()
+    upto = ft.where(F.col("date") <= F.lit(r.cutoff_date)).count()
+    assert below - 0.001 * n <= 0.8 * n <= upto + 0.001 * n
+    assert (r.train_rows, r.test_rows) == (upto, n - upto)
+
+
+def test_good_plus_quarantined_equals_latest_lines(spark, odd_dir, tmp_path):
+    from tillcast.plans import ingest_jobs
+    from tillcast.sources.tables import read_landing
+
+    out = str(tmp_path / "load")
+    good = ingest_jobs.load_sales_files(spark, odd_dir, out)
+    bad = ingest_jobs.quarantined_lines(spark, out)
+    latest = landing.latest_deliveries(read_landing(spark, odd_dir))
+    assert good.count() + bad.count() == latest.count()
+    assert bad.where(F.col("reason").isNull()).count() == 0
