@@ -24,7 +24,7 @@ from tillcast.sources.tables import read_sales
 CANDIDATES = ("naive_lag7", "seasonal_naive", "rolling_mean_7")
 
 
-def test_features(spark: SparkSession, data_dir: str,
+def holdout_features(spark: SparkSession, data_dir: str,
                   cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     ft = materialize(build_features(read_sales(spark, data_dir), cfg))
     return split.test_rows(ft, cfg.split_fraction)
@@ -32,12 +32,12 @@ def test_features(spark: SparkSession, data_dir: str,
 
 def naive_baseline_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong last week's units are as a forecast for each of the next seven days."""
-    return ev.baseline_by_horizon(ev.naive_forecast(test_features(spark, data_dir)))
+    return ev.baseline_by_horizon(ev.naive_forecast(holdout_features(spark, data_dir)))
 
 
 def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row and horizon with actual units, the naive forecast and its error."""
-    preds = ev.naive_forecast(test_features(spark, data_dir))
+    preds = ev.naive_forecast(holdout_features(spark, data_dir))
     return preds.withColumn("error", F.col("prediction") - F.col("actual"))
 
 
@@ -96,7 +96,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str,
 
 def naive_wape_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive test error per category and horizon."""
-    test = test_features(spark, data_dir)
+    test = holdout_features(spark, data_dir)
     long = ev.long_targets(test, 7, keep=("category", "units_sold_lag_7"))
     err = F.abs(F.col("actual") - F.col("units_sold_lag_7"))
     return long.groupBy("category", "horizon").agg(
@@ -109,7 +109,7 @@ def naive_wape_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_wape_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled naive WAPE and bias per store over all seven horizons."""
-    preds = ev.naive_forecast(test_features(spark, data_dir))
+    preds = ev.naive_forecast(holdout_features(spark, data_dir))
     a, p = F.col("actual"), F.col("prediction")
     return preds.groupBy("store_id").agg(
         F.count("*").alias("pairs"),
@@ -120,7 +120,7 @@ def naive_wape_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_bias_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over- and under-forecast counts and relative bias of the naive forecast per horizon."""
-    preds = ev.naive_forecast(test_features(spark, data_dir))
+    preds = ev.naive_forecast(holdout_features(spark, data_dir))
     a, p = F.col("actual"), F.col("prediction")
     return preds.groupBy("horizon").agg(
         F.count(F.when(p > a, 1)).alias("over"),
