@@ -31,6 +31,7 @@ REPORTS = [
     (rj.top_items_per_store, rj.TOP_ITEMS_PER_STORE_SQL),
     (rj.promo_lift_by_category, rj.PROMO_LIFT_BY_CATEGORY_SQL),
     (rj.weekday_profile_by_store, rj.WEEKDAY_PROFILE_BY_STORE_SQL),
+    (rj.promo_lift_by_store_week, rj.PROMO_LIFT_BY_STORE_WEEK_SQL),
     (rj.item_price_correlation, rj.ITEM_PRICE_CORRELATION_SQL),
     (rj.category_month_growth, rj.CATEGORY_MONTH_GROWTH_SQL),
     (rj.store_region_totals, rj.STORE_REGION_TOTALS_SQL),

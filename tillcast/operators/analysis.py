@@ -186,6 +186,24 @@ def promo_lift_by_category(sales: DataFrame) -> DataFrame:
     return out.withColumn("lift", ratio(F.col("promo_mean"), F.col("base_mean")))
 
 
+def promo_lift_by_store_week(sales: DataFrame) -> DataFrame:
+    """Per store and ISO week: mean units with and without a discount, and their ratio.
+
+    The week is the ISO year and week of the sales day (``yyyy-Www``), so the
+    days around New Year fall in the week they belong to.
+    """
+    rows = sales.where(F.col("store_id").isNotNull() & F.col("date").isNotNull()
+                       & F.col("units_sold").isNotNull() & F.col("promotion_discount_pct").isNotNull())
+    d = F.col("promotion_discount_pct")
+    thursday = F.date_add("date", F.lit(3) - F.weekday("date"))
+    week = F.format_string("%d-W%02d", F.year(thursday), F.weekofyear("date"))
+    out = rows.groupBy("store_id", week.alias("iso_week")).agg(
+        F.count(F.when(d > 0, 1)).alias("promo_records"),
+        F.avg(F.when(d > 0, F.col("units_sold"))).alias("promo_mean"),
+        F.avg(F.when(d == 0, F.col("units_sold"))).alias("base_mean"))
+    return out.withColumn("lift", ratio(F.col("promo_mean"), F.col("base_mean")))
+
+
 def weekday_profile_by_store(sales: DataFrame) -> DataFrame:
     rows = sales.where(F.col("store_id").isNotNull() & F.col("date").isNotNull())
     per = rows.groupBy("store_id", day_of_week("date").alias("day_of_week")).agg(

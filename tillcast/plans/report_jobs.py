@@ -104,6 +104,11 @@ def promo_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.promo_lift_by_category(read_sales(spark, data_dir))
 
 
+def promo_lift_by_store_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion lift per store and ISO week, to see where and when discounts move demand."""
+    return an.promo_lift_by_store_week(read_sales(spark, data_dir))
+
+
 def weekday_profile_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's units by day of week and its share of the store's week."""
     return an.weekday_profile_by_store(read_sales(spark, data_dir))
@@ -300,6 +305,20 @@ SELECT category, promo_mean, base_mean, promo_mean / NULLIF(base_mean, 0) AS lif
   GROUP BY category)
 """
 
+PROMO_LIFT_BY_STORE_WEEK_SQL = """
+SELECT store_id, iso_week, promo_records, promo_mean, base_mean, promo_mean / NULLIF(base_mean, 0) AS lift
+FROM (
+  SELECT store_id,
+         printf('%d-W%02d', isoyear(date), weekofyear(date)) AS iso_week,
+         count(*) FILTER (WHERE promotion_discount_pct > 0) AS promo_records,
+         avg(units_sold) FILTER (WHERE promotion_discount_pct > 0) AS promo_mean,
+         avg(units_sold) FILTER (WHERE promotion_discount_pct = 0) AS base_mean
+  FROM sales_records
+  WHERE store_id IS NOT NULL AND date IS NOT NULL AND units_sold IS NOT NULL
+    AND promotion_discount_pct IS NOT NULL
+  GROUP BY 1, 2)
+"""
+
 WEEKDAY_PROFILE_BY_STORE_SQL = """
 SELECT store_id, day_of_week, units,
        units / NULLIF(sum(units) OVER (PARTITION BY store_id), 0) AS share
