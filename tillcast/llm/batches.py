@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8 << 20
 
 
+class TaskValue:
+    """A value that every task makes for itself when it first asks, and that goes with the task."""
+
+    def __init__(self, make: Callable):
+        self.make, self.made = make, []
+
+    def __call__(self):
+        if not self.made:
+            self.made.append(self.make())
+        return self.made[0]
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose texts hold about ``limit`` bytes; a longer text stands alone."""
     for batch in batches:

@@ -19,8 +19,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tillcast.llm.batches import map_texts
-from tillcast.llm.pieces import shared_store
+from tillcast.llm.batches import TaskValue, map_texts
+from tillcast.llm.pieces import PieceStore
 
 #: How the vocabulary splits normalised text into words; white space between them is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -131,10 +131,6 @@ def vocabulary(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def merge_encoder(path: str):
-    return vocabulary(path).encode
-
-
 def bpe_round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode and decode every text: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
@@ -142,9 +138,10 @@ def bpe_round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     decoder, so the decoded text is its tokens joined by single spaces. A null text counts as empty and
     gives no tokens. Each row of ``docs`` gives one row.
     """
+    stores = TaskValue(lambda: PieceStore(vocabulary(tokenizer_file).encode))
 
     def work(block: pa.RecordBatch) -> dict:
-        store, tokens = shared_store(tokenizer_file, False, merge_encoder), vocabulary(tokenizer_file).tokens
+        store, tokens = stores(), vocabulary(tokenizer_file).tokens
         store.trim()
         codes = [store.codes(store.split(t)) for t in block.column("text").to_pylist()]
         store.settle()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import map_texts
+from tillcast.llm.batches import TaskValue, map_texts
 from tillcast.llm.samples import bounded_sample
 
 SAMPLE_PER_LANGUAGE = 1500
@@ -143,7 +143,7 @@ def _is_one_span(scores: np.ndarray, best: int, switch: float) -> bool:
 
 
 class _WordScores(dict):
-    """Scores of the words that this worker has met."""
+    """Scores of the words that this task has met."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
@@ -178,12 +178,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = SW
     the model's certainty.
     A text that is null or has no letter, and every text if nothing was learned, gives ``und``, 0 and no spans.
     """
-    kept: list[_WordScores] = []
+    words = TaskValue(lambda: _WordScores(model))
 
     def work(block: pa.RecordBatch) -> dict:
-        if not kept:
-            kept.append(_WordScores(model))
-        known, texts = kept[0], block.column("text").to_pylist()
+        known, texts = words(), block.column("text").to_pylist()
         rows = known.codes(texts)
         labels: list[np.ndarray | int | None] = []
         mixed = []

@@ -13,14 +13,15 @@ about the same number of tokens.
 from __future__ import annotations
 
 import zlib
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillcast.llm.batches import map_texts
-from tillcast.llm.pieces import shared_store
+from tillcast.llm.batches import TaskValue, map_texts
+from tillcast.llm.pieces import PieceStore, joined_encoder
 
 CONTEXT = 1024
 STEP_TOKENS = 65_536
@@ -101,19 +102,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, context: int = CONTEXT,
     and ``step_group`` numbers groups of windows of one size with about ``STEP_TOKENS`` tokens.
     Repeated rows are packed as documents of their own.
     """
-    blocks = {}  # blocks that this task has packed so far, by partition
+    stores = TaskValue(lambda: PieceStore(joined_encoder(tokenizer_file), True))
+    packed = TaskValue(count)  # numbers the blocks of a task
 
     def work(block: pa.RecordBatch) -> dict:
-        store = shared_store(tokenizer_file, True)
+        store = stores()
         store.trim()
         codes = [store.codes(store.split(t)) for t in block.column("text").to_pylist()]
         store.settle()
         ids = [np.append(store.join(c), end_id).astype("<u4") for c in codes]
         sizes = [len(x) for x in ids]
         windows = pack_lengths(sizes, context)
-        task = TaskContext.get().partitionId()
-        nth = blocks[task] = blocks.get(task, -1) + 1
-        base = (task << 40) + (nth << 24)  # a block has fewer than 2**24 windows
+        base = (TaskContext.get().partitionId() << 40) + (next(packed()) << 24)  # a block has fewer than 2**24 windows
         groups = _step_groups([sum(p[2] for p in w) for w in windows])
         rows = [(d, s, n, i, w) for i, window in enumerate(windows) for w, (d, s, n) in _placed(window)]
         doc, start, length, window, offset = np.array(rows, np.int64).T

@@ -3,17 +3,19 @@
 Both supported pre-tokenizers always start a new word where a single space
 stands between two visible characters, so a text encodes to the ids of its
 space-separated pieces in order. Natural text repeats its pieces, and each
-distinct one is encoded once per worker.
+distinct one is encoded once per task.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 
-MAX_PIECES = 800_000
+MAX_PIECES = 500_000
+JOINED_PIECES = 4_000
 #: Where white space is longer than one space, a new word starts before the whole run.
 RUN_START = re.compile(r"(?<=\S)(?=\s)")
 
@@ -73,11 +75,12 @@ class PieceStore(dict):
         return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends + sizes, sizes)]
 
     def trim(self) -> None:
-        """Start anew once the store has grown large, so that a worker's memory stays bounded."""
+        """Start anew once the store has grown large, so that a task's memory stays bounded."""
         if len(self) > MAX_PIECES:
             self.reset()
 
 
+@cache
 def library_encoder(path: str) -> Callable[[list[str]], list]:
     """Ids as the ``tokenizers`` library gives them, without padding, truncation or added tokens."""
     from tokenizers import Tokenizer
@@ -88,12 +91,35 @@ def library_encoder(path: str) -> Callable[[list[str]], list]:
     return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
-_stores: dict[tuple, PieceStore] = {}
+@cache
+def joined_encoder(path: str) -> Callable[[list[str]], list]:
+    """As ``library_encoder``, for byte-level vocabularies, with thousands of pieces in each call.
 
+    A piece that starts with white space and ends without it keeps its ids next to others like it. Where each one's ids
+    end follows from the bytes that they stand for.
+    """
+    from tokenizers import Tokenizer
 
-def shared_store(path: str, spaced: bool, make: Callable[[str], Callable] = library_encoder) -> PieceStore:
-    """The store of this worker for a vocabulary file, kept from one task to the next."""
-    key = (path, spaced, make.__qualname__)
-    if key not in _stores:
-        _stores[key] = PieceStore(make(path), spaced)
-    return _stores[key]
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    width = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        width[i] = len(token)
+    single = library_encoder(path)
+
+    def encode(pieces: list[str]) -> list:
+        apart = [i for i, p in enumerate(pieces) if not p[:1].isspace() or p[-1].isspace()]
+        found = dict(zip(apart, single([pieces[i] for i in apart])))
+        together = [p for i, p in enumerate(pieces) if i not in found]
+        parts: list[np.ndarray] = []
+        for at in range(0, len(together), JOINED_PIECES):
+            part = together[at : at + JOINED_PIECES]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.cumsum(np.fromiter((len(p.encode()) for p in part), np.int64, len(part)))
+            cuts = [0, *(np.searchsorted(np.cumsum(width[ids]), ends) + 1).tolist()]
+            parts += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        rest = iter(parts)
+        return [found[i] if i in found else next(rest) for i in range(len(pieces))]
+
+    return encode

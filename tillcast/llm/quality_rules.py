@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.sources.storage import materialize
+
 WHITE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -47,6 +49,8 @@ TWO_SIDED = {"word_length"}
 SPREADS = 4.0
 MIN_GROUP = 200
 SKETCH_K = 400
+#: So many groups are sent to every task; more are joined by shuffling the documents.
+MOST_BROADCAST = 50_000
 
 
 def _ratios() -> dict[str, Column]:
@@ -93,6 +97,9 @@ def quality_verdicts(measured: DataFrame) -> DataFrame:
     within = usual[0] & usual[1] & usual[2] & usual[3]
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     failed = base_failed()
-    return (measured.join(thresholds(measured), same, "left")
+    limits = materialize(thresholds(measured))
+    if limits.count() <= MOST_BROADCAST:
+        limits = F.broadcast(limits)
+    return (measured.join(limits, same, "left")
             .withColumns({"kept": ~failed & F.coalesce(within, F.lit(True)), "base_failed": failed})
             .select(*[c for c in measured.columns if c not in ("kept", "base_failed")], "base_failed", "kept"))

@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillcast.llm.batches import map_texts
-from tillcast.llm.pieces import PieceStore, shared_store
+from tillcast.llm.batches import TaskValue, map_texts
+from tillcast.llm.pieces import PieceStore, library_encoder
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
@@ -67,9 +67,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
     white space. Counts equal the library's, without added special tokens. A null or empty text has none.
     Rows are independent: repeated rows and repeated ids each give their own row.
     """
+    stores = TaskValue(lambda: PieceStore(library_encoder(tokenizer_file)))
 
     def work(block: pa.RecordBatch) -> dict:
-        store = shared_store(tokenizer_file, False)
+        store = stores()
         store.trim()
         texts = block.column("text").to_pylist()
         codes = [store.codes(store.split(t)) if len(t) <= CHUNK_CHARS else None for t in texts]
