@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from tillcast.llm.batches import TaskValue, map_texts
-from tillcast.llm.pieces import PieceStore
+from tillcast.llm.pieces import Encoded, PieceStore
 
 #: How the vocabulary splits normalised text into words; white space between them is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -138,7 +138,7 @@ def bpe_round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     decoder, so the decoded text is its tokens joined by single spaces. A null text counts as empty and
     gives no tokens. Each row of ``docs`` gives one row.
     """
-    stores = TaskValue(lambda: PieceStore(vocabulary(tokenizer_file).encode))
+    stores = TaskValue(lambda: PieceStore(lambda pieces: Encoded.of(vocabulary(tokenizer_file).encode(pieces))))
 
     def work(block: pa.RecordBatch) -> dict:
         store, tokens = stores(), vocabulary(tokenizer_file).tokens

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tillcast.llm.batches import TaskValue, map_texts
-from tillcast.llm.pieces import PieceStore, joined_encoder
+from tillcast.llm.pieces import PieceStore, spaced_encoder
 
 CONTEXT = 1024
 STEP_TOKENS = 65_536
@@ -102,7 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, context: int = CONTEXT,
     and ``step_group`` numbers groups of windows of one size with about ``STEP_TOKENS`` tokens.
     Repeated rows are packed as documents of their own.
     """
-    stores = TaskValue(lambda: PieceStore(joined_encoder(tokenizer_file), True))
+    stores = TaskValue(lambda: PieceStore(spaced_encoder(tokenizer_file), True))
     packed = TaskValue(count)  # numbers the blocks of a task
 
     def work(block: pa.RecordBatch) -> dict:

@@ -1,6 +1,6 @@
 """Token ids of texts from a store of the pieces already encoded.
 
-Both supported pre-tokenizers always start a new word where a single space
+The supported pre-tokenizers always start a new word where a single space
 stands between two visible characters, so a text encodes to the ids of its
 space-separated pieces in order. Natural text repeats its pieces, and each
 distinct one is encoded once per task.
@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from functools import cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,16 +20,30 @@ MAX_PIECES = 500_000
 JOINED_PIECES = 4_000
 #: Where white space is longer than one space, a new word starts before the whole run.
 RUN_START = re.compile(r"(?<=\S)(?=\s)")
+#: Before a piece that stands for itself, where others stand for themselves after a space.
+EXACT = "\0"
+
+
+class Encoded(NamedTuple):
+    """Ids of many pieces, and where those of each piece begin and how many there are."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @staticmethod
+    def of(rows: list) -> Encoded:
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        return Encoded(np.fromiter(chain.from_iterable(rows), np.uint32, sizes.sum()), np.cumsum(sizes) - sizes, sizes)
 
 
 class PieceStore(dict):
     """Codes of pieces, with the ids of each piece in one flat array.
 
-    ``encode`` takes a list of pieces and returns a list of id sequences. With
-    ``spaced`` a piece keeps the space before it, as byte-level vocabularies need.
+    With ``spaced`` a piece includes the space before it, as byte-level vocabularies need.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], spaced: bool = False):
+    def __init__(self, encode: Callable[[list[str]], Encoded], spaced: bool = False):
         super().__init__()
         self.encode, self.spaced = encode, spaced
         self.reset()
@@ -35,8 +51,7 @@ class PieceStore(dict):
     def reset(self) -> None:
         self.clear()
         self.fresh: list[str] = []
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.known = Encoded.of([])
 
     def __missing__(self, piece: str) -> int:
         code = self[piece] = len(self)
@@ -47,9 +62,10 @@ class PieceStore(dict):
         parts = text.split(" ")
         if not self.spaced:
             return parts
-        if "" in parts or "\n " in text or " \n" in text or not text.replace("\n", "").isprintable():
-            return [p for p in RUN_START.split(text) if p]
-        return [parts[0], *[" " + p for p in parts[1:]]]
+        if "" in parts or text[-1] == "\n" or "\n " in text or " \n" in text or not text.replace("\n", "").isprintable():
+            return [EXACT + p for p in RUN_START.split(text) if p]
+        parts[0] = EXACT + parts[0]
+        return parts
 
     def codes(self, pieces: list[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
@@ -57,22 +73,19 @@ class PieceStore(dict):
     def settle(self) -> None:
         """Encode the pieces met since the last call."""
         if self.fresh:
-            found = self.encode(self.fresh)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, *(np.asarray(x, np.uint32) for x in found)])
+            old, new = self.known, self.encode(self.fresh)
+            self.known = Encoded(np.concatenate([old.ids, new.ids]), np.concatenate([old.starts, new.starts + len(old.ids)]), np.concatenate([old.sizes, new.sizes]))
             self.fresh = []
 
     def sizes(self, codes: np.ndarray) -> np.ndarray:
-        return self.starts[codes + 1] - self.starts[codes]
+        return self.known.sizes[codes]
 
     def join(self, codes: np.ndarray) -> np.ndarray:
         """The ids of the pieces, one after the other."""
-        sizes = self.sizes(codes)
+        sizes = self.known.sizes[codes]
         ends = np.cumsum(sizes)
-        if not len(ends) or not ends[-1]:
-            return np.zeros(0, np.uint32)
-        return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends + sizes, sizes)]
+        total = int(ends[-1]) if len(ends) else 0
+        return self.known.ids[np.arange(total) + np.repeat(self.known.starts[codes] - ends + sizes, sizes)]
 
     def trim(self) -> None:
         """Start anew once the store has grown large, so that a task's memory stays bounded."""
@@ -80,46 +93,50 @@ class PieceStore(dict):
             self.reset()
 
 
-@cache
-def library_encoder(path: str) -> Callable[[list[str]], list]:
-    """Ids as the ``tokenizers`` library gives them, without padding, truncation or added tokens."""
+def _tokenizer(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return tokenizer
 
 
 @cache
-def joined_encoder(path: str) -> Callable[[list[str]], list]:
-    """As ``library_encoder``, for byte-level vocabularies, with thousands of pieces in each call.
+def library_encoder(path: str) -> Callable[[list[str]], Encoded]:
+    """Ids as the ``tokenizers`` library gives them, without padding, truncation or added tokens."""
+    tokenizer = _tokenizer(path)
+    return lambda pieces: Encoded.of([e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
-    A piece that starts with white space and ends without it keeps its ids next to others like it. Where each one's ids
-    end follows from the bytes that they stand for.
-    """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
+@cache
+def spaced_encoder(path: str) -> Callable[[list[str]], Encoded]:
+    """The same for byte-level vocabularies, with thousands of pieces in each call.
+
+    The pieces of a call are joined by spaces. Each token stands for as many bytes as it has letters, which tells
+    where the ids of each piece end.
+    """
+    tokenizer, single = _tokenizer(path), library_encoder(path)
     width = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, i in tokenizer.get_vocab().items():
         width[i] = len(token)
-    single = library_encoder(path)
-
-    def encode(pieces: list[str]) -> list:
-        apart = [i for i, p in enumerate(pieces) if not p[:1].isspace() or p[-1].isspace()]
-        found = dict(zip(apart, single([pieces[i] for i in apart])))
-        together = [p for i, p in enumerate(pieces) if i not in found]
-        parts: list[np.ndarray] = []
-        for at in range(0, len(together), JOINED_PIECES):
-            part = together[at : at + JOINED_PIECES]
-            ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.cumsum(np.fromiter((len(p.encode()) for p in part), np.int64, len(part)))
-            cuts = [0, *(np.searchsorted(np.cumsum(width[ids]), ends) + 1).tolist()]
-            parts += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-        rest = iter(parts)
-        return [found[i] if i in found else next(rest) for i in range(len(pieces))]
+
+    def encode(pieces: list[str]) -> Encoded:
+        exact = np.fromiter((p[0] == EXACT for p in pieces), bool, len(pieces))
+        found = single([pieces[i][1:] for i in np.flatnonzero(exact)])
+        ids, used = [found.ids], len(found.ids)
+        starts, sizes = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        starts[exact], sizes[exact] = found.starts, found.sizes
+        others = np.flatnonzero(~exact)
+        for at in range(0, len(others), JOINED_PIECES):
+            part = others[at : at + JOINED_PIECES]
+            text = " " + " ".join([pieces[i] for i in part])
+            row = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            spaces = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)
+            first = np.searchsorted(np.cumsum(width[row]), spaces, "right")
+            starts[part], sizes[part] = used + first, np.diff(np.r_[first, len(row)])
+            ids.append(row)
+            used += len(row)
+        return Encoded(np.concatenate(ids), starts, sizes)
 
     return encode

@@ -96,7 +96,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX)
     that name. Null and short texts stay as they are.
     """
     spark = docs.sparkSession
-    groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = 4 * parts
     docs = docs.drop("n_words", "n_removed", "part")
     dealt = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).repartition("part")
 
@@ -109,7 +110,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX)
         moved = np.r_[True, at[1:] != at[:-1]][: len(at)]
         key, count = np.unique(key[moved], return_counts=True)
         key = np.repeat(key, np.minimum(count, 2))
-        return _packed(ASKED, key % groups, {"keys": key}, part_of=number(docs))
+        return _packed(ASKED, key % parts, {"keys": key}, part_of=number(docs))
 
     def answer(asked: pa.Table) -> pa.Table:
         """Tell each group which of its prefixes stand in more than one place."""
@@ -130,9 +131,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX)
         first[np.unique(key, return_index=True)[1]] = True
         ids = {"ids": row, "places": start - group.first[row]}
         ids["ids"] = group.docs.column("doc_id").to_numpy()[row] if len(row) else row
-        asks = _packed(SUFFIXES, key[first] % groups, {"keys": key[first], **{k: v[first] for k, v in ids.items()}}, part_of=number(docs), known=False)
+        asks = _packed(SUFFIXES, key[first] % parts, {"keys": key[first], **{k: v[first] for k, v in ids.items()}}, part_of=number(docs), known=False)
         # what is known carries the row, since rows may share an id
-        known = _packed(SUFFIXES, np.full((~first).sum(), number(docs)), {"keys": row[~first], "ids": row[~first], "places": ids["places"][~first]}, part_of=number(docs), known=True)
+        known = _packed(SUFFIXES, np.full((~first).sum(), number(docs) % parts), {"keys": row[~first], "ids": row[~first], "places": ids["places"][~first]}, part_of=number(docs), known=True)
         return pa.concat_tables([asks, known])
 
     def nodes(found: pa.Table) -> pa.Table:
