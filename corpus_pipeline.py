@@ -21,21 +21,23 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive, or unusual for their language and source."""
-    measured = materialize(quality_rules.measure(docs))
-    return quality_rules.quality_verdicts(measured).where("kept").select(docs.columns)
+    rows = docs.select("text", "lang", "source", F.struct(*docs.columns).alias("document"))
+    measured = materialize(quality_rules.measure(rows).drop("text"))
+    return quality_rules.quality_verdicts(measured).where("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies. Ids may repeat, so rows go by id and text."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    groups = ngram_join.ngram_join(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    stays = groups.where("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(stays, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    key = "_".join(["key", *docs.columns])  # a name that no column has
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = ngram_join.ngram_join(keyed.select(F.col(key).alias("doc_id"), "text"))
+    stays = groups.where("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(stays, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document, or an earlier place, has word for word."""
-    return _with_length(repeated_passages.remove_repeats(docs)).select(docs.columns)
+    return _with_length(repeated_passages.remove_repeats(docs, counts=False))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -164,13 +164,14 @@ def ngram_join(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOLD, re
 
     ``n_links``: other rows whose n-gram sets have a Jaccard similarity of ``threshold`` or more;
     ``class_id``: smallest ``doc_id`` that links lead to; ``kept``: whether that is the row's own. Null
-    texts and those without a word link with nothing. Repeated rows are copies of each other.
+    texts and those without a word link with nothing. Repeated rows are copies of each other. A row without an id only counts as
+    a copy of rows that have one.
     """
     docs = docs.select("doc_id", "text")
     known = materialize(signatures(docs, n, *choose_bands(threshold, recall)))
     classes = (known.where("ngrams_key is not null").groupBy("ngrams_key")
                .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
-    classes = materialize(classes)
+    classes = materialize(classes.where("doc_id is not null"))
     banded = classes.select("ngrams_key", F.explode("bands").alias("band"))
     meets = banded.groupBy("band").agg(F.min("ngrams_key").alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = banded.join(meets, "band").select(F.col("ngrams_key").alias("a"), F.col("first").alias("b"))
@@ -188,4 +189,4 @@ def ngram_join(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHOLD, re
     result = members.drop("doc_id").join(firsts, "component")
     return (known.select("doc_id", "ngrams_key").join(result, "ngrams_key", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
-            .withColumn("kept", F.col("doc_id") == F.col("class_id")))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))

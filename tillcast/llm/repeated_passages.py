@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillcast.llm.words import hash_windows, hash_words, word_places
 
@@ -34,7 +35,8 @@ class _Group:
     """The windows of a group of documents, ordered by document and text."""
 
     def __init__(self, docs: pa.Table, window: int, prefix: int):
-        self.docs = docs.take(pc.sort_indices(docs, [("doc_id", "ascending"), ("text", "ascending")])).combine_chunks()
+        self.docs = docs.take(pc.sort_indices(docs, [("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")).combine_chunks()
+        self.ids = self.docs.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
         text = self.docs.column("text")
         self.texts = text.chunk(0) if text.num_chunks else pa.array([], text.type)
         self.texts = self.texts.fill_null("")
@@ -88,21 +90,23 @@ SUFFIXES = pa.schema([("part", pa.int64()), ("part_of", pa.int64()), ("keys", LO
 REPEATS = pa.schema([("part", pa.int64()), ("ids", LONGS), ("places", LONGS)])
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX, counts: bool = True) -> DataFrame:
     """``docs`` without each word that a window of ``window`` words covers which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one; rows with one id count in order of their
-    texts. ``text`` keeps the white space before words that stay. The added columns ``n_words`` and ``n_removed`` replace any of
-    that name. Null and short texts stay as they are.
+    texts. ``text`` keeps the white space before words that stay. With ``counts``, the columns ``n_words`` and ``n_removed`` are
+    added, or replace those of that name. Null and short texts stay as they are. A null id counts as the smallest.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = 4 * parts
-    docs = docs.drop("n_words", "n_removed", "part")
-    dealt = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).repartition("part")
+    if counts:
+        docs = docs.drop("n_words", "n_removed")
+    group_column = "_".join(["group", *docs.columns])  # a name that no column has
+    dealt = docs.withColumn(group_column, F.pmod(F.xxhash64("doc_id"), F.lit(groups))).repartition(group_column)
 
     def number(table: pa.Table) -> int:
-        return table.column("part")[0].as_py()
+        return table.column(group_column)[0].as_py()
 
     def ask(docs: pa.Table) -> pa.Table:
         """Each prefix that a window names, once if it stands in one place and twice if in more."""
@@ -129,8 +133,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX)
         row = group.row[start]
         first = np.zeros(len(key), bool)
         first[np.unique(key, return_index=True)[1]] = True
-        ids = {"ids": row, "places": start - group.first[row]}
-        ids["ids"] = group.docs.column("doc_id").to_numpy()[row] if len(row) else row
+        ids = {"ids": group.ids[row], "places": start - group.first[row]}
         asks = _packed(SUFFIXES, key[first] % parts, {"keys": key[first], **{k: v[first] for k, v in ids.items()}}, part_of=number(docs), known=False)
         # what is known carries the row, since rows may share an id
         known = _packed(SUFFIXES, np.full((~first).sum(), number(docs) % parts), {"keys": row[~first], "ids": row[~first], "places": ids["places"][~first]}, part_of=number(docs), known=True)
@@ -153,9 +156,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX)
     def remove(docs: pa.Table, repeats: pa.Table) -> pa.Table:
         group = _Group(docs, window, prefix)
         ids, places = _flat(repeats, "ids"), _flat(repeats, "places")
-        own = group.docs.column("doc_id").to_numpy()
         by_id = places >= 0
-        row = np.where(by_id, np.searchsorted(own, ids) if len(own) else 0, ids)
+        row = np.where(by_id, np.searchsorted(group.ids, ids), ids)
         start = group.first[row] + np.where(by_id, places, -1 - places)
         change = np.bincount(start, minlength=len(group.row) + 1)[: len(group.row) + 1].astype(np.int64)
         change[window:] -= change[:-window].copy() if len(change) > window else 0
@@ -165,14 +167,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX)
         for i in np.flatnonzero(removed):
             texts[i] = _without(group, gone, i)
         out = group.docs.select(columns).set_column(columns.index("text"), "text", pa.array(texts, docs.schema.field("text").type))
-        return out.append_column("n_words", pa.array(group.counts, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64()))
+        if counts:
+            out = out.append_column("n_words", pa.array(group.counts, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64()))
+        return out
 
-    by_part = dealt.groupBy("part")
+    by_part = dealt.groupBy(group_column)
     asked = by_part.applyInArrow(ask, _sql(ASKED))
     shared = asked.groupBy("part").applyInArrow(answer, _sql(ANSWERED))
     found = by_part.cogroup(shared.groupBy("part")).applyInArrow(suffixes, _sql(SUFFIXES))
     repeats = found.groupBy("part").applyInArrow(nodes, _sql(REPEATS))
-    schema = docs.schema.add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*docs.schema.fields, *([StructField("n_words", LongType()), StructField("n_removed", LongType())] if counts else [])])
     return by_part.cogroup(repeats.groupBy("part")).applyInArrow(remove, schema)
 
 

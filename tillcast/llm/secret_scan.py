@@ -149,7 +149,7 @@ def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int =
         a, b = a - 0.05 * (miss * raw).mean(), b - 0.05 * miss.mean()
     net.scale = (float(a), float(b))
     sure = np.sort(net.probability(unseen[truth == 1]))
-    net.threshold = float(np.clip(sure[int((1 - recall) * len(sure))], 0.1, 0.9)) if len(sure) else 1.0
+    net.threshold = float(np.clip(sure[int((1 - recall) * len(sure))], 0.5, 0.9)) if len(sure) else 1.0
     return net
 
 

@@ -89,9 +89,9 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """``key, vector, n``: smallest id, doubles and number of each distinct usable vector.
 
-    Vectors that are null, all zero, or hold null or non-finite components are left out.
+    Vectors that are null, all zero, or hold null or non-finite components are left out, and rows without an id.
     """
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("embedding", lambda x: x != 0)
     return (vectors.where(usable).select("vec_id", F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)).alias("vector"))
             .groupBy("vector").agg(F.min("vec_id").alias("key"), F.count("*").alias("n")))
 
@@ -198,4 +198,4 @@ def vector_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, trees: i
     rows = vectors.withColumn("vector", F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)))
     return (rows.join(groups, F.col("vector") == F.col("of"), "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -69,7 +69,8 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of each ``size`` consecutive words; windows may reach over the end of a text."""
-    out = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    n = max(0, len(words) - size + 1)
+    out = np.zeros(n, np.uint64)
     for k in range(size):
-        out = out * np.uint64(BASE) + words[k : len(words) - size + 1 + k]
+        out = out * np.uint64(BASE) + words[k : k + n]
     return mix(out)
