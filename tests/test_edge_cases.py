@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import sales_rows
+from tillcast.functions.stats import pearson
 from tillcast.operators import analysis as an
 from tillcast.operators import evaluation as ev
 from tillcast.operators import profile as pf
+from tillcast.operators.features import add_features
+from tillcast.operators.panel import daily_rollup, dense_panel
 
 
 def test_constant_column_correlation_is_null(spark):
@@ -19,6 +23,33 @@ def test_constant_column_correlation_is_null(spark):
     assert r.pairs == 5 and r.correlation is None
 
 
+def test_constant_column_spread_over_partitions_has_no_correlation(spark):
+    df = spark.range(0, 49, 1, 4).select((F.col("id") * 0 + 1.1).alias("x"), F.col("id").cast("double").alias("y"))
+    assert df.agg(pearson("x", "y")).first()[0] is None
+
+
+def test_value_on_a_bin_edge_belongs_to_the_upper_bin(spark):
+    df = spark.createDataFrame([(0,), (33,), (55,)], "units_sold long")
+    assert [b["bin"] for b in pf.histogram(df).orderBy("bin").collect() if b["count"]] == [1, 31, 50]
+
+
+def test_instants_of_a_repeated_hour_are_distinct(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.range(2).select(F.timestamp_seconds(F.lit(1762061400) + F.col("id") * 3600).alias("at"))
+        assert pf.distinct_counts(df).first().distinct_values == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_one_huge_day_does_not_stop_the_features(spark):
+    days = [{"date": dt.date(2025, 1, 1) + dt.timedelta(d), "store_id": "A", "item_id": "x", "avg_price": 1.0,
+             "units_sold": 10**9 if d == 3 else 4} for d in range(31)]
+    row = add_features(dense_panel(daily_rollup(sales_rows(spark, days)))).where("date = '2025-01-08'").first()
+    assert row.rolling_std_7 == pytest.approx((10**9 - 4) / 7**0.5)
+
+
 def test_histogram_of_constant_units_has_one_bin(spark):
     df = sales_rows(spark, [{"date": dt.date(2025, 1, 1), "store_id": "A", "item_id": "x",
                              "units_sold": 4} for _ in range(3)])

@@ -51,7 +51,7 @@ def test_grid_fill_and_calendar(spark):
     for key in (("A", "y"), ("B", "x")):
         cells = [rows[(*key, D(2025, 1, d))] for d in range(1, 5)]
         assert all(c.units_sold == 0 and c.avg_price is None for c in cells)
-    cal = pnl.daily_calendar(rollup, pnl.grid_spec(rollup)).orderBy("date").collect()
+    cal = pnl.daily_calendar(rollup).orderBy("date").collect()
     assert [c.weather_condition for c in cal] == ["Sunny", "Cloudy", None, "Rainy"]
     assert panel.agg(F.sum("units_sold")).first()[0] == rollup.agg(F.sum("units_sold")).first()[0]
 

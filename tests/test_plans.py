@@ -1,4 +1,4 @@
-"""Plan shape of the feature table at cluster scale: one series shuffle, no Python."""
+"""Plan shape of the feature table at cluster scale, under Spark's own defaults."""
 
 from __future__ import annotations
 
@@ -8,20 +8,20 @@ from tillcast.plans.panel_jobs import build_features
 from tillcast.sources.tables import read_sales
 
 
-def test_grid_join_and_windows_reuse_the_series_partitioning(spark, odd_dir):
+def test_all_series_windows_share_one_shuffle(spark, odd_dir):
     conf = spark.conf
-    saved = {k: conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
-    conf.set("spark.sql.adaptive.enabled", "false")
-    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.requireAllClusterKeysForCoPartition": "true"}
+    saved = {k: conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        conf.set(k, v)
     try:
         plan = build_features(read_sales(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in saved.items():
             conf.set(k, v)
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\), (\w+)", plan)
-    series = [kind for keys, kind in exchanges
-              if keys.startswith("store_id") and "item_id" in keys and "date" not in keys]
-    assert series and all(kind == "REPARTITION_BY_NUM" for kind in series)
-    assert not any(kind == "ENSURE_REQUIREMENTS" and keys.startswith("store_id") for keys, kind in exchanges)
-    assert "SortMergeJoin" in plan and "Window" in plan
+    main = plan.split("\nSubqueries")[0]
+    series = re.findall(r"Exchange hashpartitioning\(store_id#\d+, item_id#\d+, \d+\)", main)
+    assert len(series) == 1
+    assert "Window" in main and "SortMergeJoin" not in main.split("BroadcastExchange")[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -16,7 +16,9 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     both = xc.isNotNull() & yc.isNotNull()
     xs = F.when(both, xc.cast("double"))
     ys = F.when(both, yc.cast("double"))
-    return F.try_divide(F.covar_samp(xs, ys), F.sqrt(F.var_samp(xs) * F.var_samp(ys)))
+    # merged variances of a constant column may differ from 0 by rounding
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when(varies, F.try_divide(F.covar_samp(xs, ys), F.sqrt(F.var_samp(xs) * F.var_samp(ys))))
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -4,8 +4,7 @@ Offsets count rows, which equal days because the panel has one row per series
 and day. Every window expression shares one (store_id, item_id) partitioning
 and date ordering, so all of them run in one Window node after a single
 sort, inside the partitioning the panel already has. Rolling sums use three
-sliding frames (7, 14, 28 prior rows); the deviation comes from exact
-integer sums of units and squared units.
+sliding frames (7, 14, 28 prior rows), and so do the deviations.
 """
 
 from __future__ import annotations
@@ -24,11 +23,8 @@ def prior_frame(n: int) -> Window:
 
 
 def rolling_std(n: int, rn: Column) -> Column:
-    """Sample standard deviation of the n prior units from exact integer sums."""
-    u = F.col("units_sold")
-    s, q = F.sum(u).over(prior_frame(n)), F.sum(u * u).over(prior_frame(n))
-    numerator = (F.lit(n) * q - s * s).cast("double")
-    return F.when(rn > n, F.sqrt(F.greatest(numerator, F.lit(0.0)) / F.lit(float(n * (n - 1)))))
+    """Sample standard deviation of the n prior units."""
+    return F.when(rn > n, F.stddev_samp("units_sold").over(prior_frame(n)))
 
 
 def feature_columns(cfg: ForecastConfig = DEFAULT_CONFIG, with_targets: bool = True) -> dict[str, Column]:

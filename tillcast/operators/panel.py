@@ -2,17 +2,14 @@
 
 Plan shape: raw records are rolled up per (store, item, date) with Spark's
 partial aggregation, so a hot item is pre-aggregated before its shuffle. The
-rollup is then hash-partitioned by (store_id, item_id); the grid is generated
-directly in that partitioning by exploding dates from repartitioned key pairs,
-so the grid join and every per-series window run without a further exchange.
+rollup is then shuffled once by (store_id, item_id). Each of its rows is
+repeated up to the next date of its series, so the days of the panel are made where the
+series lies, and later per-series windows need no further exchange.
 A series holds at most one row per day of the span, whatever the data volume.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +18,8 @@ from tillcast.functions.ordering import first_non_null
 
 ROLLUP_KEYS = ("store_id", "item_id", "date")
 
-# Store lists up to this size are inlined into the grid expression; a larger
-# store dimension is joined as a table instead.
-MAX_INLINE_STORES = 5_000
+# Values of a day without sales.
+NO_SALE = {"units_sold": 0, "revenue": 0.0, "promotion_discount_pct": 0.0, "promotion_type": "no_promotion"}
 
 PANEL_COLUMNS = (
     "date", "store_id", "item_id", "category", "sub_category", "units_sold",
@@ -37,8 +33,7 @@ FILLED_FORWARD = ("avg_price", "footfall", "category", "sub_category")
 
 def fill_constants(df: DataFrame) -> DataFrame:
     """Missing units, revenue and discount become 0; a missing promotion type 'no_promotion'."""
-    return df.fillna({"units_sold": 0, "revenue": 0.0, "promotion_discount_pct": 0.0,
-                      "promotion_type": "no_promotion"})
+    return df.fillna(NO_SALE)
 
 
 def daily_rollup(sales: DataFrame, order: tuple[str, ...] = ("record_id", "loaded_at"),
@@ -72,77 +67,15 @@ def daily_rollup(sales: DataFrame, order: tuple[str, ...] = ("record_id", "loade
     )
 
 
-@dataclass(frozen=True)
-class GridSpec:
-    """Bounds and store list of a dense grid; small by construction."""
-
-    first_date: date | None
-    last_date: date | None
-    stores: tuple[str, ...]
-
-    @property
-    def days(self) -> int:
-        if self.first_date is None:
-            return 0
-        return (self.last_date - self.first_date).days + 1
-
-
-def grid_spec(rollup: DataFrame) -> GridSpec:
-    """Global first and last date and the distinct stores, from one small aggregate."""
-    n_stores = rollup.select("store_id").distinct().count()
-    if n_stores > MAX_INLINE_STORES:
-        row = rollup.agg(F.min("date"), F.max("date")).first()
-        return GridSpec(row[0], row[1], ())
-    row = rollup.agg(F.min("date"), F.max("date"),
-                     F.array_sort(F.collect_set("store_id"))).first()
-    return GridSpec(row[0], row[1], tuple(row[2]))
-
-
-def date_spine(spark_df: DataFrame, spec: GridSpec) -> DataFrame:
-    """Every day from the first to the last date, inclusive (one row per day)."""
-    spark = spark_df.sparkSession
-    if spec.first_date is None:
-        return spark.range(0).select(F.lit(None).cast("date").alias("date"))
-    return spark.range(spec.days).select(
-        F.date_add(F.lit(spec.first_date), F.col("id").cast("int")).alias("date"))
-
-
-def series_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def dense_grid(rollup: DataFrame, spec: GridSpec, partitions: int | None = None) -> DataFrame:
-    """Dates x distinct stores x distinct items, including pairs never sold.
-
-    The key pairs are hash-partitioned by (store_id, item_id) before the dates
-    are exploded, so the grid is born co-partitioned with the rollup.
-    """
-    n = partitions or series_partitions(rollup)
-    items = rollup.select("item_id").distinct()
-    if spec.first_date is None:
-        return rollup.select("date", "store_id", "item_id").limit(0)
-    if spec.stores:
-        pairs = items.select(
-            F.explode(F.array(*[F.lit(s) for s in spec.stores])).alias("store_id"),
-            "item_id")
-    else:
-        pairs = rollup.select("store_id").distinct().crossJoin(items)
-    return (
-        pairs.repartition(n, *SERIES_KEYS)
-        .select(
-            F.explode(F.sequence(F.lit(spec.first_date), F.lit(spec.last_date))).alias("date"),
-            "store_id", "item_id")
-    )
-
-
-def by_series(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition by (store_id, item_id) with the count the grid uses."""
-    return df.repartition(partitions or series_partitions(df), *SERIES_KEYS)
+def date_bounds(rollup: DataFrame) -> tuple[Column, Column]:
+    """First and last date of the rollup as scalar subqueries."""
+    span = rollup.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    return span.select("first").scalar(), span.select("last").scalar()
 
 
-def densify(grid: DataFrame, rollup: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Left-join rollup values onto the grid; absent cells are null."""
-    return grid.join(by_series(rollup, partitions), list(ROLLUP_KEYS), "left")
+def date_spine(rollup: DataFrame) -> DataFrame:
+    """Every day from the first to the last date, inclusive; no rows for an empty rollup."""
+    return rollup.agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
 
 
 def series_window() -> Window:
@@ -163,7 +96,35 @@ def fill_forward_backward(df: DataFrame, cols: tuple[str, ...] = FILLED_FORWARD)
     return df.withColumns({c: forward_backward(c) for c in cols})
 
 
-def daily_calendar(rollup: DataFrame, spec: GridSpec) -> DataFrame:
+def expand_series(rollup: DataFrame, bounds: tuple[Column, Column] | None = None,
+                  filled: tuple[str, ...] = FILLED_FORWARD) -> DataFrame:
+    """One row per series and day: each rollup row repeated up to the series' next date.
+
+    A series spans its own first to last date, or ``bounds``. Added days carry no units,
+    revenue or promotion; ``observed`` tells them apart. The fills and the gaps need one window over
+    the rollup, so the days are made inside the series' partitioning and nothing is joined.
+    """
+    w = series_window()
+    first, last = bounds or (F.col("date"), F.col("date"))
+    rows = fill_forward_backward(fill_constants(rollup), filled).withColumns({
+        "from_day": F.when(F.lag("date").over(w).isNull(), first).otherwise(F.col("date")),
+        "to_day": F.coalesce(F.date_sub(F.lead("date").over(w), 1), last)})
+    days = rows.withColumn("day", F.explode(F.sequence("from_day", "to_day"))).withColumn(
+        "observed", F.col("day") == F.col("date"))
+    sold = {c: F.when(F.col("observed"), F.col(c)).otherwise(F.lit(none).cast(days.schema[c].dataType))
+            for c, none in NO_SALE.items()}
+    return days.withColumns({**sold, "date": F.col("day")}).drop("day", "from_day", "to_day")
+
+
+def unsold_series(rollup: DataFrame, bounds: tuple[Column, Column]) -> DataFrame:
+    """Every day of each store and item that never met; only their keys and the values of a day without sales."""
+    pairs = rollup.select("store_id").distinct().crossJoin(rollup.select("item_id").distinct())
+    return (pairs.join(rollup.select(*SERIES_KEYS).distinct(), list(SERIES_KEYS), "left_anti")
+            .select(*SERIES_KEYS, F.explode(F.sequence(*bounds)).alias("date"),
+                    *[F.lit(none).cast(rollup.schema[c].dataType).alias(c) for c, none in NO_SALE.items()]))
+
+
+def daily_calendar(rollup: DataFrame) -> DataFrame:
     """One row per date of the span; each attribute the first non-null value by (store_id, item_id).
 
     Grid cells without sales are null, so only sold cells can supply a value;
@@ -172,7 +133,7 @@ def daily_calendar(rollup: DataFrame, spec: GridSpec) -> DataFrame:
     order = [F.col("store_id"), F.col("item_id")]
     per_date = rollup.groupBy("date").agg(
         *[first_non_null(c, order).alias(c) for c in CALENDAR_COLUMNS])
-    return date_spine(rollup, spec).join(per_date, "date", "left").select(
+    return date_spine(rollup).join(per_date, "date", "left").select(
         "date", *CALENDAR_COLUMNS)
 
 
@@ -185,29 +146,20 @@ def attach_calendar(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     return panel.drop(*CALENDAR_COLUMNS).join(F.broadcast(calendar), "date", "left")
 
 
-def dense_panel(rollup: DataFrame, spec: GridSpec | None = None,
-                partitions: int | None = None) -> DataFrame:
-    """Grid, left-joined rollup, per-series fills and the shared calendar."""
-    spec = spec or grid_spec(rollup)
-    grid = dense_grid(rollup, spec, partitions)
-    filled = fill_forward_backward(fill_constants(densify(grid, rollup, partitions)))
-    panel = attach_calendar(filled, daily_calendar(rollup, spec))
-    return panel.select(*PANEL_COLUMNS)
+def dense_panel(rollup: DataFrame, unsold: bool = True) -> DataFrame:
+    """Every day of every store and item, gaps filled per series, with the shared calendar.
 
+    Without ``unsold``, pairs that never had a sale are left out. Pass a stored rollup: it is read several times.
+    """
+    bounds = date_bounds(rollup)
+    panel = expand_series(rollup, bounds).drop("observed", *CALENDAR_COLUMNS)
+    if unsold:
+        panel = panel.unionByName(unsold_series(rollup, bounds), allowMissingColumns=True)
+    return attach_calendar(panel, daily_calendar(rollup)).select(*PANEL_COLUMNS)
 
-def reindex_series(rollup: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Fill missing days inside each series between its own first and last date.
 
-    Each series is expanded from its own (first, last) pair; no global grid.
-    """
-    n = partitions or series_partitions(rollup)
-    spans = rollup.groupBy(*SERIES_KEYS).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = (spans.repartition(n, *SERIES_KEYS)
-            .select(*SERIES_KEYS, F.explode(F.sequence("lo", "hi")).alias("date")))
-    observed = by_series(rollup, n).withColumn("observed", F.lit(True))
-    joined = days.join(observed, list(ROLLUP_KEYS), "left")
-    filled = fill_forward_backward(fill_constants(joined), ("avg_price", "footfall"))
-    return filled.select(
-        "store_id", "item_id", "date",
-        F.coalesce("observed", F.lit(False)).alias("observed"),
+def reindex_series(rollup: DataFrame) -> DataFrame:
+    """Fill missing days inside each series between its own first and last date."""
+    return expand_series(rollup, filled=("avg_price", "footfall")).select(
+        "store_id", "item_id", "date", "observed",
         "units_sold", "revenue", "avg_price", "footfall", "promotion_type")

@@ -101,6 +101,8 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = c + F.lit(0.0)
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)  # local text repeats when clocks are set back
         return c.cast("string")
 
     long = df.select(F.explode(F.array(*[
@@ -139,7 +141,7 @@ def histogram(df: DataFrame, col: str = "units_sold", bins: int = 50) -> DataFra
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
     width = (hi - lo) / F.lit(float(bins))
-    b = F.least(F.floor((F.col("x") - lo) / width).cast("int") + 1, F.lit(bins))
+    b = F.least(F.floor((F.col("x") - lo) * F.lit(float(bins)) / (hi - lo)).cast("int") + 1, F.lit(bins))
     counts = values.groupBy(b.alias("bin")).agg(F.count("*").alias("count"))
     spark = df.sparkSession
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

@@ -48,8 +48,7 @@ def candidate_predictions(spark: SparkSession, data_dir: str,
     The seasonal-naive inputs are extra lags computed in the same per-series
     window pass as the features, so the panel is built once.
     """
-    rollup = pnl.daily_rollup(read_sales(spark, data_dir))
-    panel = pnl.dense_panel(rollup)
+    panel = pnl.dense_panel(materialize(pnl.daily_rollup(read_sales(spark, data_dir))), unsold=False)
     table = feat.add_features(panel, cfg)
     cols = list(table.columns)
     extended = table.withColumns(ev.seasonal_lag_columns(cfg)).dropna(subset=cols)

@@ -19,18 +19,18 @@ from tillcast.sources.tables import read_sales
 
 
 def build_features(sales: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
-                   with_targets: bool = True, drop: bool = True,
-                   spec: pnl.GridSpec | None = None) -> DataFrame:
+                   with_targets: bool = True, drop: bool = True) -> DataFrame:
     """Sales records -> the 49-column feature table (one lazy plan).
 
-    Rollup, dense grid, per-series fills, shared calendar, calendar parts,
+    Rollup, one row per day of each series sold, per-series fills, shared calendar, calendar parts,
     lags, rolling statistics, price and promotion features, targets, and the
     drop of incomplete rows. The rollup feeds the grid bounds, the grid join
     and the calendar, so it is materialised once instead of re-aggregating
-    the raw records three times.
+    the raw records three times. Pairs that never had a sale have no price, so
+    they could only be dropped again.
     """
     rollup = materialize(pnl.daily_rollup(sales))
-    panel = pnl.dense_panel(rollup, spec)
+    panel = pnl.dense_panel(rollup, unsold=False)
     table = feat.add_features(panel, cfg, with_targets)
     return feat.drop_incomplete(table) if drop else table
 
@@ -42,13 +42,12 @@ def daily_store_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date x store x item of the rollup, gaps filled per series, shared calendar."""
-    return pnl.dense_panel(pnl.daily_rollup(read_sales(spark, data_dir)))
+    return pnl.dense_panel(materialize(pnl.daily_rollup(read_sales(spark, data_dir))))
 
 
 def daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """One calendar row per day of the span, shared by all series."""
-    rollup = pnl.daily_rollup(read_sales(spark, data_dir))
-    return pnl.daily_calendar(rollup, pnl.grid_spec(rollup))
+    return pnl.daily_calendar(materialize(pnl.daily_rollup(read_sales(spark, data_dir))))
 
 
 def series_span_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
