@@ -2,9 +2,7 @@
 
 Adaptive execution re-plans joins and coalesces shuffle partitions at run
 time; skew-join splitting handles hot series keys; the UI stays off for batch
-runs. ``spark.sql.requireAllClusterKeysForCoPartition=false`` lets the grid
-join reuse the (store_id, item_id) partitioning the series windows need, so
-the dense panel is shuffled once, not twice.
+runs.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
