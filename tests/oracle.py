@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("sales_records", "sales_landing", "products", "stores")
+TABLES = ("sales_records", "sales_landing", "products", "stores", "item_costs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -81,10 +81,11 @@ def test_ramp_split_and_naive_scores(spark):
     ft = build_features(ramp(spark))
     train, test = split.time_split(ft)
     assert (train.count(), test.count()) == (8, 2)
-    preds = ev.naive_forecast(test)
-    out = ev.baseline_by_horizon(preds).where("horizon = 0").first()
-    assert out.mae == 11.0
-    assert math.isclose(out.wape, 154 / 581)
+    errors = ev.daily_errors(ft, {"naive_lag7": ev.naive_lag()})
+    for scored in (ev.errors_after(errors), ev.daily_errors(test, {"naive_lag7": ev.naive_lag()})):
+        out = ev.baseline_by_horizon(scored).where("horizon = 0").first()
+        assert out.mae == 11.0
+        assert math.isclose(out.wape, 154 / 581)
 
 
 def test_windows_do_not_cross_series(spark):

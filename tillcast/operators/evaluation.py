@@ -1,9 +1,8 @@
 """Forecast scoring: long-form predictions, WAPE, MAE, bias, selection and the baseline gate.
 
-Predictions are a long table (model, store_id, item_id, date, horizon, actual,
-prediction). Every score is a grouped aggregate over it, so scoring scales
-with the partial aggregation Spark already does; only per-model and
-per-horizon totals are shuffled.
+Forecasts that are columns of the feature rows are scored from error totals per date. Forecasts of
+fitted models are a long table (model, store_id, item_id, date, horizon, actual, prediction). Every score is
+a grouped aggregate, so only partial totals are shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
+from tillcast.functions.calendar import day_number
 from tillcast.functions.stats import ratio
 
 PREDICTION_COLUMNS = ("model", "store_id", "item_id", "date", "horizon", "actual", "prediction")
@@ -34,31 +34,6 @@ def naive_forecast(features: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
                     "actual", lag.cast("double").alias("prediction")))
 
 
-def rolling_mean_forecast(features: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
-                          window: int = 7) -> DataFrame:
-    col = f"rolling_mean_{window}"
-    return (long_targets(features, cfg.horizon, keep=(col,))
-            .select(F.lit(col).alias("model"), "store_id", "item_id", "date", "horizon",
-                    "actual", F.col(col).alias("prediction")))
-
-
-def seasonal_naive_forecast(features: DataFrame, panel: DataFrame,
-                            cfg: ForecastConfig = DEFAULT_CONFIG,
-                            model: str = "seasonal_naive") -> DataFrame:
-    """Units of date + h - 7 days from the dense panel predict horizon h (same weekday).
-
-    The lookup is an equi-join on (store_id, item_id, target day); both sides
-    are partitioned by series, so the join is co-located.
-    """
-    long = long_targets(features, cfg.horizon).withColumn(
-        "source_date", F.date_add("date", F.col("horizon") - F.lit(cfg.naive_lag)))
-    past = panel.select("store_id", "item_id", F.col("date").alias("source_date"),
-                        F.col("units_sold").alias("past_units"))
-    return (long.join(past, ["store_id", "item_id", "source_date"], "left")
-            .select(F.lit(model).alias("model"), "store_id", "item_id", "date", "horizon",
-                    "actual", F.col("past_units").cast("double").alias("prediction")))
-
-
 def seasonal_lag_columns(cfg: ForecastConfig = DEFAULT_CONFIG) -> dict[str, Column]:
     """Units of date + h - naive_lag for h = 1..horizon, as per-series lags of the dense panel.
 
@@ -75,24 +50,50 @@ def seasonal_lag_columns(cfg: ForecastConfig = DEFAULT_CONFIG) -> dict[str, Colu
     return out
 
 
-def seasonal_from_columns(features: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
-                          model: str = "seasonal_naive") -> DataFrame:
-    """Seasonal-naive predictions from the ``_seasonal_h`` columns of the feature rows."""
-    pairs = F.array(*[
-        F.struct(F.lit(h).alias("horizon"), F.col(f"y_t_plus_{h}").alias("actual"),
-                 F.col(f"_seasonal_{h}").cast("double").alias("prediction"))
-        for h in range(1, cfg.horizon + 1)])
-    return features.select(F.lit(model).alias("model"), "store_id", "item_id", "date", F.inline(pairs))
+def naive_lag(cfg: ForecastConfig = DEFAULT_CONFIG) -> list[Column]:
+    """The naive forecast of every horizon: units ``cfg.naive_lag`` days ago."""
+    return [F.col(f"units_sold_lag_{cfg.naive_lag}")] * cfg.horizon
 
 
-def error_totals(preds: DataFrame) -> list[Column]:
-    a, p = F.col("actual"), F.col("prediction")
-    return [
-        F.count("*").alias("rows"),
-        F.sum(F.abs(a - p)).alias("abs_error"),
-        F.sum(a).alias("actual_total"),
-        F.sum(p - a).alias("signed_error"),
-    ]
+def daily_errors(features: DataFrame, models: dict[str, list[Column]], by: tuple[str, ...] = ()) -> DataFrame:
+    """Error totals per date, model and horizon (and ``by``), in one pass over the feature rows.
+
+    ``models`` maps each model to its forecasts of horizons 1, 2, ... The result has a few rows per date, so a
+    cutoff and every score after it can be taken from it without storing or repeating feature rows.
+    """
+    cells = []
+    for model, forecasts in models.items():
+        for h, forecast in enumerate(forecasts, start=1):
+            miss = forecast.cast("double") - F.col(f"y_t_plus_{h}")
+            cells.append(F.struct(
+                F.lit(model).alias("model"), F.lit(h).alias("horizon"), F.sum(F.abs(miss)).alias("abs_error"),
+                F.sum(f"y_t_plus_{h}").alias("actual_total"), F.sum(miss).alias("signed_error"),
+                F.count_if(miss > 0).alias("over"), F.count_if(miss < 0).alias("under")))
+    return features.groupBy("date", *by).agg(F.count("*").alias("rows"), F.array(*cells).alias("cells")).select(
+        "date", *by, "rows", F.inline("cells"))
+
+
+def error_cutoffs(errors: DataFrame, fractions: tuple[float, ...]) -> Column:
+    """Exact day-number quantiles over the feature rows behind ``errors``, as one array."""
+    model = errors.agg(F.min("model")).scalar()
+    once = errors.where((F.col("horizon") == 1) & (F.col("model") == model))
+    return once.agg(F.percentile(day_number("date"), F.array(*[F.lit(f) for f in fractions]), F.col("rows"))).scalar()
+
+
+def errors_after(errors: DataFrame, fraction: float = DEFAULT_CONFIG.split_fraction) -> DataFrame:
+    """The errors of the test split: dates after the quantile."""
+    return errors.where(day_number("date") > error_cutoffs(errors, (fraction,))[0])
+
+
+def total_errors() -> list[Column]:
+    return [F.sum("rows").alias("rows"), F.sum("abs_error").alias("abs_error"),
+            F.sum("actual_total").alias("actual_total")]
+
+
+def scored() -> list[Column]:
+    """Totals of whole units, and their WAPE."""
+    return [F.col("rows"), F.col("abs_error").cast("bigint").alias("abs_error"), F.col("actual_total"),
+            ratio(F.col("abs_error"), F.col("actual_total")).alias("wape")]
 
 
 def mae(preds: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -104,9 +105,9 @@ def wape(preds: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         ratio(F.sum(F.abs(F.col("actual") - F.col("prediction"))), F.sum("actual")).alias("wape"))
 
 
-def horizon_scores(preds: DataFrame) -> DataFrame:
+def horizon_scores(errors: DataFrame) -> DataFrame:
     """Per model and horizon: wape, mae, and the model's pooled and mean-over-horizon WAPE."""
-    per = preds.groupBy("model", "horizon").agg(*error_totals(preds)).withColumns({
+    per = errors.groupBy("model", "horizon").agg(*total_errors()).withColumns({
         "wape": ratio(F.col("abs_error"), F.col("actual_total")),
         "mae": ratio(F.col("abs_error"), F.col("rows")),
     })
@@ -117,20 +118,11 @@ def horizon_scores(preds: DataFrame) -> DataFrame:
     })
 
 
-def baseline_by_horizon(preds: DataFrame) -> DataFrame:
+def baseline_by_horizon(errors: DataFrame) -> DataFrame:
     """Per horizon plus a pooled horizon 0: rows, abs_error, actual_total, wape, mae."""
-    totals = preds.rollup("horizon").agg(
-        F.count("*").alias("pairs"),
-        F.sum(F.abs(F.col("actual") - F.col("prediction"))).alias("abs_error"),
-        F.sum("actual").alias("actual_total"),
-    )
-    return totals.select(
-        F.coalesce(F.col("horizon"), F.lit(0)).cast("int").alias("horizon"),
-        F.col("pairs").alias("rows"),
-        F.col("abs_error").cast("bigint").alias("abs_error"),
-        F.col("actual_total").cast("bigint").alias("actual_total"),
-        ratio(F.col("abs_error"), F.col("actual_total")).alias("wape"),
-        ratio(F.col("abs_error"), F.col("pairs")).alias("mae"),
+    return errors.rollup("horizon").agg(*total_errors()).select(
+        F.coalesce(F.col("horizon"), F.lit(0)).cast("int").alias("horizon"), *scored(),
+        ratio(F.col("abs_error"), F.col("rows")).alias("mae"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.config import LABEL_COLUMNS, NUMERIC_COLUMNS
+from tillcast.operators.ranking import with_running_totals
 
 
 def unpivot_one_row(row: DataFrame, columns: list[str], value_name: str) -> DataFrame:
@@ -57,29 +58,35 @@ def duplicate_count(df: DataFrame) -> DataFrame:
         "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicates"))
 
 
-def exact_summary(value: Column) -> list[Column]:
-    """count, mean, sample std, min, exact interpolated quartiles, max of one value."""
-    q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"),
-        F.max(value).alias("max"),
-    ]
-
-
 def describe(df: DataFrame, cols: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
-    """One row per numeric column; the unpivot lets every column aggregate in parallel.
+    """One row per numeric column: count, mean, sample deviation, minimum, exact quartiles, maximum.
 
-    Exact quartiles keep one counter per distinct value of a column, which is
-    bounded by its value range at the stored precision.
+    Quartiles are read from running counts of the sorted distinct values, which are spread over
+    the cluster by range, so no task holds all values of a column.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
     ])).alias("p")).select("p.*")
-    return long.groupBy("column_name").agg(*exact_summary(F.col("v")))
+    summary = long.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    counts = long.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count("*").alias("n"))
+    ranked = with_running_totals(counts, [F.col("v")], {"up_to": "n"}, ("column_name",))
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("up_to") > position, F.col("v")))
+
+    places = {name: F.lit(p) * (F.col("count") - 1) for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))}
+    around = ranked.join(F.broadcast(summary.select("column_name", "count")), "column_name").groupBy(
+        "column_name", "count").agg(*[
+            F.struct(at(F.floor(x)).alias("low"), at(F.ceil(x)).alias("high")).alias(name)
+            for name, x in places.items()])
+    quartiles = around.select("column_name", *[
+        F.when(F.col(f"{name}.low") == F.col(f"{name}.high"), F.col(f"{name}.low")).otherwise(
+            F.col(f"{name}.low") + (F.col(f"{name}.high") - F.col(f"{name}.low")) * (x - F.floor(x))).alias(name)
+        for name, x in places.items()])
+    return summary.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def distinct_values(df: DataFrame, cols: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame:

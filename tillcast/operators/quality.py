@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.config import SERIES_KEYS
 from tillcast.functions.calendar import day_number
 from tillcast.functions.stats import ratio
 
+# Labels that tills spell with varying case and outer spaces.
+SPELLED_LABELS = ("category", "sub_category", "promotion_type", "holiday_type", "weather_condition")
+
 
 def remove_exact_duplicates(sales: DataFrame) -> DataFrame:
     """One row per distinct whole row (nulls equal); resends with other content stay."""
@@ -26,22 +30,62 @@ def latest_versions(sales: DataFrame) -> DataFrame:
 
     conflict is true when those latest rows differ; the row kept is then the
     one with the largest units_sold (nulls lowest, remaining ties broken by
-    the row's other values). Exact copies are collapsed first with map-side
-    partial aggregation, so even a record id repeated across a large share of
-    the table reaches the per-id step as a handful of distinct versions.
+    the row's other values). The largest and the smallest row of each load
+    time tell whether they differ, so copies are never gathered and a record
+    id repeated across a large share of the table is reduced before its shuffle.
+    """
+    others = [c for c in sales.columns if c not in ("record_id", "units_sold", "loaded_at")]
+    row = F.struct("units_sold", *others)
+    loads = sales.groupBy("record_id", "loaded_at").agg(F.max(row).alias("row"), F.min(row).alias("least"))
+    best = loads.groupBy("record_id").agg(F.max(F.struct(
+        "loaded_at", "row", (~F.col("row").eqNullSafe(F.col("least"))).alias("conflict"))).alias("last"))
+    kept = {"record_id": F.col("record_id"), "loaded_at": F.col("last.loaded_at")}
+    return best.select(*[kept.get(c, F.col(f"last.row.{c}")).alias(c) for c in sales.columns], "last.conflict")
+
+
+def merged_records(sales: DataFrame) -> DataFrame:
+    """One row per record_id, merged from its latest rows, with label spellings unified.
+
+    Every column takes its largest non-null value among the rows with the greatest loaded_at; NaN counts
+    as null. ``copies`` counts all rows of the record and ``versions`` its distinct load times.
+    """
+    def unified(c: str) -> Column:
+        if c in SPELLED_LABELS:
+            text = F.lower(F.trim(c))
+            unset = ("", "none") if c == "promotion_type" else ("",)
+            return F.when(~text.isin(*unset), text)
+        return F.when(~F.isnan(c), F.col(c)) if sales.schema[c].dataType == T.DoubleType() else F.col(c)
+
+    merged = [c for c in sales.columns if c not in ("record_id", "loaded_at")]
+    loads = sales.groupBy("record_id", "loaded_at").agg(
+        F.struct(*[F.max(unified(c)).alias(c) for c in merged]).alias("row"), F.count("*").alias("copies"))
+    records = loads.groupBy("record_id").agg(
+        F.max(F.struct("loaded_at", "row")).alias("last"),
+        F.sum("copies").alias("copies"), F.count("loaded_at").alias("versions"))
+    kept = {"record_id": F.col("record_id"), "loaded_at": F.col("last.loaded_at"),
+            "promotion_type": F.coalesce("last.row.promotion_type", F.lit("no_promotion"))}
+    return records.select(*[kept.get(c, F.col(f"last.row.{c}")).alias(c) for c in sales.columns],
+                          "copies", "versions")
+
+
+def unusual_records(sales: DataFrame, limit: float = 10.0) -> DataFrame:
+    """Records whose units lie more than ``limit`` spreads from their item's median.
+
+    The spread is the median distance from the median, at least 1. Both come from counts per item and
+    units, and only the unusual (item, units) pairs are joined back to the records.
     """
-    distinct = sales.dropDuplicates()
-    cols = list(sales.columns)
-    newest = distinct.groupBy("record_id").agg(F.max("loaded_at").alias("_last"))
-    latest = distinct.join(newest, "record_id").where(F.col("loaded_at") == F.col("_last")).drop("_last")
-    others = [c for c in cols if c not in ("record_id", "units_sold")]
-    order = F.struct(F.col("units_sold").isNotNull().alias("has_units"), F.col("units_sold"),
-                     *[F.col(c) for c in others])
-    best = latest.groupBy("record_id").agg(
-        F.count("*").alias("_versions"),
-        F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols],
-                       (F.col("_versions") > 1).alias("conflict"))
+    known = sales.where(F.col("item_id").isNotNull() & F.col("units_sold").isNotNull())
+    counts = known.groupBy("item_id", "units_sold").agg(F.count("*").alias("n"))
+    item = Window.partitionBy("item_id")
+    distance = F.abs(F.col("units_sold") - F.col("median_units"))
+    scored = (counts
+              .withColumn("median_units", F.percentile("units_sold", F.lit(0.5), F.col("n")).over(item))
+              .withColumn("distance", distance)
+              .withColumn("spread", F.greatest(F.percentile("distance", F.lit(0.5), F.col("n")).over(item), F.lit(1.0)))
+              .withColumn("score", (F.col("units_sold") - F.col("median_units")) / F.col("spread")))
+    unusual = scored.where(F.abs("score") > limit).drop("n", "distance")
+    return known.join(unusual, ["item_id", "units_sold"]).select(
+        "record_id", "item_id", "store_id", "date", "units_sold", "median_units", "spread", "score")
 
 
 def record_id_conflicts(sales: DataFrame) -> DataFrame:

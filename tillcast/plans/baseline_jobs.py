@@ -1,8 +1,8 @@
 """Naive and rule-based forecasts on the test split: errors, scores, selection, backtests.
 
-The test split is the feature rows dated after the 0.8 date quantile. All
-scores come from one long (row x horizon) table aggregated by model, horizon,
-store or category; the backtest evaluates every cutoff in a single pass.
+The test split is the feature rows dated after the 0.8 date quantile. Scores are
+taken from error totals per date, so neither the cutoff nor the split needs a
+stored feature table.
 """
 
 from __future__ import annotations
@@ -24,15 +24,23 @@ from tillcast.sources.tables import read_sales
 CANDIDATES = ("naive_lag7", "seasonal_naive", "rolling_mean_7")
 
 
-def holdout_features(spark: SparkSession, data_dir: str,
-                  cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    ft = materialize(build_features(read_sales(spark, data_dir), cfg))
-    return split.test_rows(ft, cfg.split_fraction)
+def holdout_features(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keys, last week's units, the targets and ``keep`` of the test rows."""
+    columns = [*cfg.keys, "date", f"units_sold_lag_{cfg.naive_lag}", *cfg.targets, *keep]
+    return split.test_rows(materialize(build_features(read_sales(spark, data_dir), cfg).select(columns)),
+                           cfg.split_fraction)
+
+
+def naive_errors(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Stored error totals of the naive forecast per date and horizon (and ``by``), all dates."""
+    features = build_features(read_sales(spark, data_dir))
+    return materialize(ev.daily_errors(features, {"naive_lag7": ev.naive_lag()}, by))
 
 
 def naive_baseline_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong last week's units are as a forecast for each of the next seven days."""
-    return ev.baseline_by_horizon(ev.naive_forecast(holdout_features(spark, data_dir)))
+    return ev.baseline_by_horizon(ev.errors_after(naive_errors(spark, data_dir)))
 
 
 def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,31 +49,21 @@ def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.withColumn("error", F.col("prediction") - F.col("actual"))
 
 
-def candidate_predictions(spark: SparkSession, data_dir: str,
-                          cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Long predictions of the three rule candidates on the test split, with position.
+def candidate_forecast_scores(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """WAPE and MAE per rule and horizon, with pooled and mean-over-horizon WAPE.
 
     The seasonal-naive inputs are extra lags computed in the same per-series
     window pass as the features, so the panel is built once.
     """
     panel = pnl.dense_panel(materialize(pnl.daily_rollup(read_sales(spark, data_dir))), unsold=False)
     table = feat.add_features(panel, cfg)
-    cols = list(table.columns)
-    extended = table.withColumns(ev.seasonal_lag_columns(cfg)).dropna(subset=cols)
-    test = split.test_rows(materialize(extended), cfg.split_fraction)
-    preds = (ev.naive_forecast(test, cfg)
-             .unionByName(ev.seasonal_from_columns(test, cfg))
-             .unionByName(ev.rolling_mean_forecast(test, cfg, 7)))
-    pos = F.array_position(F.array(*[F.lit(m) for m in CANDIDATES]), F.col("model")).cast("int")
-    return preds.withColumn("position", pos)
-
-
-def candidate_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """WAPE and MAE per rule and horizon, with pooled and mean-over-horizon WAPE."""
-    scores = ev.horizon_scores(candidate_predictions(spark, data_dir))
-    pos = F.array_position(F.array(*[F.lit(m) for m in CANDIDATES]), F.col("model")).cast("int")
-    return scores.select("model", pos.alias("position"), F.col("horizon").cast("int"),
-                         "wape", "mae", "pooled_wape", "mean_wape")
+    seasonal = ev.seasonal_lag_columns(cfg)
+    extended = table.withColumns(seasonal).dropna(subset=table.columns)
+    forecasts = (ev.naive_lag(cfg), [F.col(c) for c in seasonal], [F.col("rolling_mean_7")] * cfg.horizon)
+    errors = materialize(ev.daily_errors(extended, dict(zip(CANDIDATES, forecasts))))
+    position = F.array_position(F.array(*[F.lit(m) for m in CANDIDATES]), F.col("model")).cast("int")
+    return ev.horizon_scores(ev.errors_after(errors, cfg.split_fraction)).select(
+        "model", position.alias("position"), "horizon", "wape", "mae", "pooled_wape", "mean_wape")
 
 
 def forecast_selection_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,57 +73,37 @@ def forecast_selection_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str,
                             fractions: tuple[float, ...] = (0.6, 0.7, 0.8, 0.9)) -> DataFrame:
-    """Naive WAPE per horizon at several cutoffs, all cutoffs scored in one pass."""
-    ft = materialize(build_features(read_sales(spark, data_dir)))
-    d = day_number("date")
-    qs = ft.agg(F.percentile(d, F.array(*[F.lit(f) for f in fractions]))).scalar()
-    preds = ev.naive_forecast(ft)
-    tagged = preds.select(
-        "*", F.posexplode(F.array(*[F.lit(f) for f in fractions])).alias("i", "fraction"))
-    q = F.element_at(qs, F.col("i") + 1)
-    tested = tagged.where(day_number("date") > q).withColumn(
-        "cutoff_date", F.date_from_unix_date(F.floor(q).cast("int")))
-    return tested.groupBy("fraction", "cutoff_date", "horizon").agg(
-        F.count("*").alias("rows"),
-        F.sum(F.abs(F.col("actual") - F.col("prediction"))).cast("bigint").alias("abs_error"),
-        F.sum("actual").cast("bigint").alias("actual_total"),
-    ).select("fraction", "cutoff_date", F.col("horizon").cast("int"), "rows", "abs_error",
-             "actual_total", ratio(F.col("abs_error"), F.col("actual_total")).alias("wape"))
+    """Naive WAPE per horizon at several cutoffs, all taken from the same totals per date."""
+    errors = naive_errors(spark, data_dir)
+    cutoffs = ev.error_cutoffs(errors, fractions)
+    tagged = errors.select("*", F.posexplode(F.array(*[F.lit(f) for f in fractions])).alias("i", "fraction"))
+    cutoff = F.element_at(cutoffs, F.col("i") + 1)
+    return tagged.where(day_number("date") > cutoff).withColumn(
+        "cutoff_date", F.date_from_unix_date(F.floor(cutoff).cast("int"))).groupBy(
+        "fraction", "cutoff_date", "horizon").agg(*ev.total_errors()).select(
+        "fraction", "cutoff_date", "horizon", *ev.scored())
 
 
 def naive_wape_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive test error per category and horizon."""
-    test = holdout_features(spark, data_dir)
-    long = ev.long_targets(test, 7, keep=("category", "units_sold_lag_7"))
-    err = F.abs(F.col("actual") - F.col("units_sold_lag_7"))
-    return long.groupBy("category", "horizon").agg(
-        F.count("*").alias("rows"),
-        F.sum(err).cast("bigint").alias("abs_error"),
-        F.sum("actual").cast("bigint").alias("actual_total"),
-    ).select("category", F.col("horizon").cast("int"), "rows", "abs_error", "actual_total",
-             ratio(F.col("abs_error"), F.col("actual_total")).alias("wape"))
+    errors = ev.errors_after(naive_errors(spark, data_dir, ("category",)))
+    return errors.groupBy("category", "horizon").agg(*ev.total_errors()).select("category", "horizon", *ev.scored())
 
 
 def naive_wape_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled naive WAPE and bias per store over all seven horizons."""
-    preds = ev.naive_forecast(holdout_features(spark, data_dir))
-    a, p = F.col("actual"), F.col("prediction")
-    return preds.groupBy("store_id").agg(
-        F.count("*").alias("pairs"),
-        ratio(F.sum(F.abs(p - a)), F.sum(a)).alias("wape"),
-        ratio(F.sum(p - a), F.sum(a)).alias("bias"),
-    )
+    errors = ev.errors_after(naive_errors(spark, data_dir, ("store_id",)))
+    return errors.groupBy("store_id").agg(
+        F.sum("rows").alias("pairs"),
+        ratio(F.sum("abs_error"), F.sum("actual_total")).alias("wape"),
+        ratio(F.sum("signed_error"), F.sum("actual_total")).alias("bias"))
 
 
 def forecast_bias_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over- and under-forecast counts and relative bias of the naive forecast per horizon."""
-    preds = ev.naive_forecast(holdout_features(spark, data_dir))
-    a, p = F.col("actual"), F.col("prediction")
-    return preds.groupBy("horizon").agg(
-        F.count(F.when(p > a, 1)).alias("over"),
-        F.count(F.when(p < a, 1)).alias("under"),
-        ratio(F.sum(p - a), F.sum(a)).alias("bias"),
-    ).select(F.col("horizon").cast("int"), "over", "under", "bias")
+    return ev.errors_after(naive_errors(spark, data_dir)).groupBy("horizon").agg(
+        F.sum("over").alias("over"), F.sum("under").alias("under"),
+        ratio(F.sum("signed_error"), F.sum("actual_total")).alias("bias"))
 
 
 TEST_ROWS_SQL = f"""

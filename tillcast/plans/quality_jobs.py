@@ -28,6 +28,22 @@ def latest_record_versions(spark: SparkSession, data_dir: str, out_path: str | N
     return write_table(qa.latest_versions(read_sales(spark, data_dir)), path)
 
 
+def clean_sales_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write one merged row per record and return those with store, item and date.
+
+    Records that lack one of them are quarantined: they lie in the folder ``complete=false`` beside the clean ones.
+    """
+    keyed = F.col("store_id").isNotNull() & F.col("item_id").isNotNull() & F.col("date").isNotNull()
+    merged = qa.merged_records(read_sales(spark, data_dir)).withColumn("complete", keyed)
+    path = out_path or run_folder(spark, "clean_sales")
+    return write_table(merged, path, partition_by=["complete"]).where("complete").drop("complete")
+
+
+def unusual_sales_records(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataFrame:
+    """Records whose units are far outside what their item usually sells."""
+    return qa.unusual_records(read_sales(spark, data_dir), limit)
+
+
 def record_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids that occur with different content."""
     return qa.record_id_conflicts(read_sales(spark, data_dir))
@@ -207,3 +223,38 @@ SELECT s.store_id, s.item_id, CAST(coalesce(best.longest, 0) AS INTEGER) AS long
        best.run_start, CAST(coalesce(best.runs, 0) AS BIGINT) AS runs
 FROM s LEFT JOIN best USING (store_id, item_id)
 """
+
+CLEAN_SALES_HISTORY_SQL = """
+WITH s AS (
+  SELECT * REPLACE (
+    nullif(lower(trim(category, ' ')), '') AS category, nullif(lower(trim(sub_category, ' ')), '') AS sub_category,
+    nullif(nullif(lower(trim(promotion_type, ' ')), ''), 'none') AS promotion_type,
+    nullif(lower(trim(holiday_type, ' ')), '') AS holiday_type,
+    nullif(lower(trim(weather_condition, ' ')), '') AS weather_condition,
+    nullif(revenue, 'nan'::DOUBLE) AS revenue, nullif(avg_price, 'nan'::DOUBLE) AS avg_price,
+    nullif(footfall, 'nan'::DOUBLE) AS footfall, nullif(temperature_c, 'nan'::DOUBLE) AS temperature_c,
+    nullif(promotion_discount_pct, 'nan'::DOUBLE) AS promotion_discount_pct)
+  FROM sales_records),
+c AS (SELECT record_id, max(loaded_at) AS last, count(*) AS copies, count(DISTINCT loaded_at) AS versions
+      FROM s GROUP BY record_id),
+m AS (
+  SELECT s.record_id, max(date) AS date, max(store_id) AS store_id, max(item_id) AS item_id,
+         max(category) AS category, max(sub_category) AS sub_category, max(units_sold) AS units_sold,
+         max(revenue) AS revenue, max(avg_price) AS avg_price, max(footfall) AS footfall,
+         coalesce(max(promotion_type), 'no_promotion') AS promotion_type,
+         max(promotion_discount_pct) AS promotion_discount_pct, max(is_weekend) AS is_weekend,
+         max(is_holiday) AS is_holiday, max(holiday_type) AS holiday_type,
+         max(weather_condition) AS weather_condition, max(temperature_c) AS temperature_c,
+         max(loaded_at) AS loaded_at, any_value(copies) AS copies, any_value(versions) AS versions
+  FROM s JOIN c ON s.record_id = c.record_id AND s.loaded_at = c.last GROUP BY s.record_id)
+SELECT * FROM m WHERE store_id IS NOT NULL AND item_id IS NOT NULL AND date IS NOT NULL
+"""
+
+UNUSUAL_SALES_RECORDS_SQL = """
+WITH s AS (SELECT * FROM sales_records WHERE item_id IS NOT NULL AND units_sold IS NOT NULL),
+m AS (SELECT *, median(units_sold) OVER (PARTITION BY item_id) AS median_units FROM s),
+d AS (SELECT *, greatest(median(abs(units_sold - median_units)) OVER (PARTITION BY item_id), 1.0) AS spread FROM m)
+SELECT record_id, item_id, store_id, date, units_sold, median_units, spread,
+       (units_sold - median_units) / spread AS score
+FROM d WHERE abs((units_sold - median_units) / spread) > 10
+"""

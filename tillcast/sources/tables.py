@@ -72,11 +72,20 @@ STORES_SCHEMA = T.StructType([
     T.StructField("floor_area_m2", T.DoubleType()),
 ])
 
+ITEM_COSTS_SCHEMA = T.StructType([
+    T.StructField("cost_id", T.LongType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("unit_cost", T.DoubleType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "sales_records": SALES_SCHEMA,
     "sales_landing": LANDING_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "stores": STORES_SCHEMA,
+    "item_costs": ITEM_COSTS_SCHEMA,
 }
 
 
@@ -106,3 +115,7 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stores")
+
+
+def read_item_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "item_costs")
