@@ -104,6 +104,9 @@ def expand_series(rollup: DataFrame, bounds: tuple[Column, Column] | None = None
     revenue or promotion; ``observed`` tells them apart. The fills and the gaps need one window over
     the rollup, so the days are made inside the series' partitioning and nothing is joined.
     """
+    # With a count, adaptive execution keeps the tasks: it would merge them by the size of the rollup, not of its days.
+    tasks = int(rollup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rollup = rollup.repartition(tasks, *SERIES_KEYS)
     w = series_window()
     first, last = bounds or (F.col("date"), F.col("date"))
     rows = fill_forward_backward(fill_constants(rollup), filled).withColumns({
