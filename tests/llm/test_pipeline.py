@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.rows import prose, table
 
@@ -18,3 +20,14 @@ def test_stages_keep_clean_documents_and_act(spark, tmp_path):
     clean = {r.doc_id: r for r in results["secrets"].collect()}
     assert "<secret>" in clean[403].text and "abcdef123" not in clean[403].text
     assert clean[7].text == good[7][1] and clean[7].n_chars == len(good[7][1])
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_stages_take_odd_and_empty_tables(spark, stage):
+    docs = table(spark)
+    got = stage(spark, docs, "")
+    last = stage is corpus_pipeline.STAGES[-1][1]
+    ids = {r.doc_id for r in got.select("doc_id").collect()}
+    assert ids <= {r.doc_id for r in docs.collect()}
+    assert last or got.columns == docs.columns
+    assert stage(spark, docs.limit(0), "").count() == 0

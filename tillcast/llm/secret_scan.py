@@ -9,6 +9,7 @@ findings that it hasn't learned from, and its threshold keeps a wanted share of
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -166,7 +167,7 @@ def fit_secret_net(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SecretNet
             for text in block.column("text").to_pylist():
                 spans = pattern_spans(text)
                 values = [(e - len(re.search(r"[A-Za-z0-9+/_.=-]+$", text[s:e])[0]), e) for s, e, _ in spans]
-                words = sorted(((m.start(), m.end()) for m in re.finditer(r"\S{8,}", text[:4000])), key=lambda p: p[0] - p[1])[:2]
+                words = heapq.nlargest(2, ((m.start(), m.end()) for m in re.finditer(r"\S{8,}", text)), key=lambda p: p[1] - p[0])
                 words = [(a, b) for a, b in words if all(b <= s or e <= a for s, e, _ in spans)]
                 rows.append(windows(text, values + words))
                 labels += [1] * len(values) + [0] * len(words)
