@@ -14,13 +14,16 @@ Spark jobs, and only the curve (one number per round) reaches the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.config import DEFAULT_CONFIG, ForecastConfig
+from tillcast.sources.storage import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -82,42 +85,51 @@ def stopping_round(curve: list[float], patience: int) -> tuple[int, int]:
 
 @dataclass
 class HorizonFit:
+    """All trees of one horizon, their error on the test rows by round, and the round to score."""
+
     horizon: int
     target: str
     model: GBTRegressionModel
+    curve: list[float]
     best_round: int
-    curve: list[float] | None = None
+    stop_round: int
 
 
-def fit_horizon(train: DataFrame, horizon: int, preset: GbtPreset,
-                valid: DataFrame | None = None) -> HorizonFit:
-    """Fit one horizon; with early stopping, refit at the best round on ``valid``'s curve."""
+def fit_horizon(train: DataFrame, test: DataFrame, horizon: int, preset: GbtPreset) -> HorizonFit:
+    """Fit every tree once. The model stopped at round r is the first r trees, so nothing is refitted."""
     target = f"y_t_plus_{horizon}"
     model = preset.estimator(target).fit(train)
-    if preset.early_stopping_rounds is None or valid is None:
-        return HorizonFit(horizon, target, model, preset.max_iter)
-    curve = list(model.evaluateEachIteration(valid.select("features", target), "absolute"))
-    best, _ = stopping_round(curve, preset.early_stopping_rounds)
-    if best < preset.max_iter:
-        model = preset.estimator(target, max_iter=best).fit(train)
-    return HorizonFit(horizon, target, model, best, curve)
+    curve = list(model.evaluateEachIteration(test.select("features", target), "absolute"))
+    best, stop = len(curve), len(curve)
+    if preset.early_stopping_rounds is not None:
+        best, stop = stopping_round(curve, preset.early_stopping_rounds)
+    return HorizonFit(horizon, target, model, curve, best, stop)
+
+
+def fit_horizons(train: DataFrame, test: DataFrame, preset: GbtPreset,
+                 cfg: ForecastConfig = DEFAULT_CONFIG, at_once: int = 4) -> list[HorizonFit]:
+    """One model per horizon, ``at_once`` of them fitted side by side to fill the cluster."""
+    ensure_checkpoint_dir(train.sparkSession)
+    with ThreadPool(at_once) as pool:
+        fit = inheritable_thread_target(train.sparkSession)(lambda h: fit_horizon(train, test, h, preset))
+        return pool.map(fit, range(1, cfg.horizon + 1), chunksize=1)
 
 
-def fit_horizons(train: DataFrame, preset: GbtPreset, valid: DataFrame | None = None,
-                 cfg: ForecastConfig = DEFAULT_CONFIG) -> list[HorizonFit]:
-    """One model per horizon (seven separate models by default)."""
-    return [fit_horizon(train, h, preset, valid) for h in range(1, cfg.horizon + 1)]
+def wape_by_horizon(fits: list[HorizonFit], test: DataFrame) -> dict[int, float | None]:
+    """WAPE of each horizon at its best round: the mean error times the rows, over the actual units."""
+    totals = test.agg(F.count("*").alias("n"), *[F.sum(f.target).alias(f.target) for f in fits]).first()
+    return {f.horizon: f.curve[f.best_round - 1] * totals["n"] / totals[f.target] if totals[f.target] else None
+            for f in fits}
 
 
 def predict_long(fits: list[HorizonFit], matrix: DataFrame, model_name: str) -> DataFrame:
-    """Score every row at every horizon: (model, keys, date, horizon, actual, prediction)."""
-    out = None
+    """Score every row at every horizon: (model, keys, date, horizon, actual, prediction). No fits give no rows."""
+    out = matrix.sparkSession.createDataFrame(
+        [], "model string, store_id string, item_id string, date date, horizon int, actual bigint, prediction double")
     for fit in fits:
         scored = fit.model.transform(matrix)
-        actual = (F.col(fit.target).cast("bigint") if fit.target in matrix.columns
-                  else F.lit(None).cast("bigint"))
-        part = scored.select(F.lit(model_name).alias("model"), "store_id", "item_id", "date",
-                             F.lit(fit.horizon).alias("horizon"), actual.alias("actual"),
-                             F.col("prediction"))
-        out = part if out is None else out.unionByName(part)
+        actual = F.col(fit.target) if fit.target in matrix.columns else F.lit(None)
+        out = out.unionByName(scored.select(
+            F.lit(model_name).alias("model"), "store_id", "item_id", "date", F.lit(fit.horizon).alias("horizon"),
+            actual.cast("bigint").alias("actual"), "prediction"))
     return out
