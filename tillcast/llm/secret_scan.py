@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.llm.batches import map_texts, text_blocks
 from tillcast.llm.samples import bounded_sample
@@ -27,6 +29,8 @@ KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: Finds at least the texts in which one of the three matches.
+ANY_PATTERN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 LEFT, VALUE, RIGHT = 24, 40, 8
@@ -102,10 +106,12 @@ class SecretNet:
         symbols = x[np.arange(len(x))[:, None, None], at[:, :, None] + np.arange(KERNEL)]
         np.subtract.at(self.embed, symbols, rate * patch_error.reshape(*symbols.shape, DEPTH))
 
+    def raw(self, x: np.ndarray) -> np.ndarray:
+        return np.concatenate([*(self._forward(x[i : i + 1024])[3] for i in range(0, len(x), 1024)), []])
+
     def probability(self, x: np.ndarray) -> np.ndarray:
         a, b = self.scale
-        raw = [self._forward(x[i : i + 1024])[3] for i in range(0, len(x), 1024)]
-        return 1 / (1 + np.exp(-np.clip(a * np.concatenate([*raw, []]) + b, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(a * self.raw(x) + b, -50, 50)))
 
 
 def vary(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> None:
@@ -144,7 +150,7 @@ def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int =
         net.step(batch, y[pick], 0.3 * (1 - t / steps) + 0.02)
     unseen, truth, (a, b) = x[held].copy(), y[held], net.scale
     vary(unseen, truth, rng)
-    raw = net._forward(unseen)[3]
+    raw = net.raw(unseen)
     for _ in range(200):  # the scale and offset that fit the held-out labels best
         miss = 1 / (1 + np.exp(-np.clip(a * raw + b, -50, 50))) - truth
         a, b = a - 0.05 * (miss * raw).mean(), b - 0.05 * miss.mean()
@@ -155,10 +161,10 @@ def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int =
 
 
 def fit_secret_net(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SecretNet | None:
-    """A network from the findings in about ``sample_docs`` documents, or none if they hold too few.
+    """A network from the findings in about ``sample_docs`` documents with a pattern match and as many without one.
 
     The patterns' values are the true findings. Their counterparts are the longest plain words and
-    numbers of the same texts.
+    numbers of the texts. If all of ``docs`` together hold too few of either, there is no network, and a warning says so.
     """
 
     def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,12 +180,16 @@ def fit_secret_net(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SecretNet
             x = np.concatenate(rows)
             yield pa.RecordBatch.from_pydict({"x": pa.array([r.tobytes() for r in x], pa.binary()), "y": pa.array(labels, pa.int32())})
 
-    sample = bounded_sample(docs.where("text is not null").select("doc_id", "text"), "doc_id", sample_docs).select("text")
+    texts = docs.where("text is not null").select("doc_id", "text", F.regexp_like("text", F.lit(ANY_PATTERN)).alias("matches"))
+    sample = bounded_sample(texts, "doc_id", sample_docs, "matches").select("text")
     found = sample.mapInArrow(findings, "x binary, y int").toArrow()
     x = np.frombuffer(b"".join(found.column("x").to_pylist()), np.int8).reshape(-1, WIDTH)
     y = found.column("y").to_numpy().astype(float)
     order = np.lexsort(x.T)  # tasks end in any order
-    return train_net(x[order], y[order]) if min(y.sum(), (1 - y).sum()) >= LEAST_FINDINGS else None
+    if min(y.sum(), (1 - y).sum()) < LEAST_FINDINGS:
+        logging.getLogger(__name__).warning("Secrets are found by patterns only: %d labelled secrets and %d plain words, %d of each needed", y.sum(), (1 - y).sum(), LEAST_FINDINGS)
+        return None
+    return train_net(x[order], y[order])
 
 
 def find_secrets(texts: list[str], net: SecretNet | None) -> list[list[tuple[int, int, str]]]:
