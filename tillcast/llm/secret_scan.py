@@ -80,6 +80,9 @@ class SecretNet:
     out: np.ndarray
     scale: tuple[float, float] = (1.0, 0.0)
     threshold: float = 1.0
+    #: Shares of the held-out findings: of the true ones those found, and of those found the true ones.
+    recall: float = 0.0
+    precision: float = 0.0
 
     @staticmethod
     def fresh(rng: np.random.Generator) -> SecretNet:
@@ -138,9 +141,8 @@ def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int =
     In half of the examples the characters around the value are blanked, so that the value itself must count.
     """
     rng = np.random.default_rng(seed)
-    net, mix = SecretNet.fresh(rng), rng.permutation(len(x))
-    held, learned = mix[: len(x) // 4], mix[len(x) // 4 :]
-    groups = [learned[y[learned] == k] for k in (0, 1)]
+    net, mixed = SecretNet.fresh(rng), [rng.permutation(np.flatnonzero(y == k)) for k in (0, 1)]
+    held, groups = np.concatenate([g[: len(g) // 4] for g in mixed]), [g[len(g) // 4 :] for g in mixed]
     for t in range(steps):
         pick = np.concatenate([rng.choice(g, 32) for g in groups])
         batch = x[pick]
@@ -155,8 +157,10 @@ def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int =
         miss = 1 / (1 + np.exp(-np.clip(a * raw + b, -50, 50))) - truth
         a, b = a - 0.05 * (miss * raw).mean(), b - 0.05 * miss.mean()
     net.scale = (float(a), float(b))
-    sure = np.sort(net.probability(unseen[truth == 1]))
-    net.threshold = float(np.clip(sure[int((1 - recall) * len(sure))], 0.5, 0.9)) if len(sure) else 1.0
+    sure = net.probability(unseen)
+    net.threshold = min(float(np.sort(sure[truth == 1])[int((1 - recall) * truth.sum())]), 0.9)
+    found = truth[sure >= net.threshold]
+    net.recall, net.precision = float(found.sum() / truth.sum()), float(found.mean())
     return net
 
 
