@@ -64,6 +64,23 @@ def test_repeats_against_a_scan_in_order(spark):
         assert (got[doc].n_words, got[doc].n_removed, got[doc].kept_sha256) == (len(words), sum(gone), hashlib.sha256(kept.encode()).hexdigest())
 
 
+def test_repeats_in_rows_that_share_an_id(spark):
+    shared = [prose(100 + i, 30) for i in range(12)]
+    rows = [(i, f"{shared[i]} {prose(i, 9)}") for i in range(12)]
+    rows += [(50 + i % 3, f"{prose(200 + i, 5 + i)} {shared[i]} {prose(300 + i, 7)}") for i in range(12)]
+    seen, wanted = set(), []
+    for doc, text in sorted(rows):
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - 19):
+            window = tuple(words[i : i + 20])
+            gone |= {*range(i, i + 20)} if window in seen else set()
+            seen.add(window)
+        kept = " ".join(w for i, w in enumerate(words) if i not in gone)
+        wanted.append((doc, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
+    assert sorted(map(tuple, repeat_report(table(spark, rows)).collect())) == sorted(wanted)
+
+
 def test_repeats_of_odd_rows(spark):
     assert repeat_report(table(spark)).count() == table(spark).count()
     assert repeat_report(table(spark).limit(0)).count() == 0

@@ -86,8 +86,8 @@ def _sql(schema: pa.Schema) -> str:
 
 ASKED = pa.schema([("part", pa.int64()), ("part_of", pa.int64()), ("keys", LONGS)])
 ANSWERED = pa.schema([("part", pa.int64()), ("keys", LONGS)])
-SUFFIXES = pa.schema([("part", pa.int64()), ("part_of", pa.int64()), ("keys", LONGS), ("ids", LONGS), ("places", LONGS), ("known", pa.bool_())])
-REPEATS = pa.schema([("part", pa.int64()), ("ids", LONGS), ("places", LONGS)])
+SUFFIXES = pa.schema([("part", pa.int64()), ("part_of", pa.int64()), ("keys", LONGS), ("ids", LONGS), ("rows", LONGS), ("places", LONGS), ("known", pa.bool_())])
+REPEATS = pa.schema([("part", pa.int64()), ("rows", LONGS), ("places", LONGS)])
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX, counts: bool = True) -> DataFrame:
@@ -133,10 +133,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX,
         row = group.row[start]
         first = np.zeros(len(key), bool)
         first[np.unique(key, return_index=True)[1]] = True
-        ids = {"ids": group.ids[row], "places": start - group.first[row]}
-        asks = _packed(SUFFIXES, key[first] % parts, {"keys": key[first], **{k: v[first] for k, v in ids.items()}}, part_of=number(docs), known=False)
-        # what is known carries the row, since rows may share an id
-        known = _packed(SUFFIXES, np.full((~first).sum(), number(docs) % parts), {"keys": row[~first], "ids": row[~first], "places": ids["places"][~first]}, part_of=number(docs), known=True)
+        # rows may share an id, so the row in the group tells which text repeats
+        columns = {"keys": key, "ids": group.ids[row], "rows": row, "places": start - group.first[row]}
+        asks = _packed(SUFFIXES, key[first] % parts, {k: v[first] for k, v in columns.items()}, part_of=number(docs), known=False)
+        known = _packed(SUFFIXES, np.full((~first).sum(), number(docs) % parts), {k: v[~first] for k, v in columns.items()}, part_of=number(docs), known=True)
         return pa.concat_tables([asks, known])
 
     def nodes(found: pa.Table) -> pa.Table:
@@ -146,19 +146,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX,
         key, ids, places, owner = _flat(rest, "keys"), _flat(rest, "ids"), _flat(rest, "places"), _owners(rest)
         order = np.lexsort((places, ids, key))
         later = order[np.flatnonzero(np.r_[False, key[order][1:] == key[order][:-1]][: len(order)])]
-        out = _packed(REPEATS, owner[later], {"ids": ids[later], "places": places[later]})
-        # rows are told from ids by their sign
-        passed = _packed(REPEATS, _owners(known), {"ids": _flat(known, "ids"), "places": -1 - _flat(known, "places")})
+        out = _packed(REPEATS, owner[later], {"rows": _flat(rest, "rows")[later], "places": places[later]})
+        passed = _packed(REPEATS, _owners(known), {"rows": _flat(known, "rows"), "places": _flat(known, "places")})
         return pa.concat_tables([out, passed])
 
     columns = docs.columns
 
     def remove(docs: pa.Table, repeats: pa.Table) -> pa.Table:
         group = _Group(docs, window, prefix)
-        ids, places = _flat(repeats, "ids"), _flat(repeats, "places")
-        by_id = places >= 0
-        row = np.where(by_id, np.searchsorted(group.ids, ids), ids)
-        start = group.first[row] + np.where(by_id, places, -1 - places)
+        start = group.first[_flat(repeats, "rows")] + _flat(repeats, "places")
         change = np.bincount(start, minlength=len(group.row) + 1)[: len(group.row) + 1].astype(np.int64)
         change[window:] -= change[:-window].copy() if len(change) > window else 0
         gone = np.cumsum(change)[: len(group.row)] > 0
