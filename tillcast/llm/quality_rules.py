@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.sources.storage import materialize
@@ -71,19 +71,36 @@ def thresholds(measured: DataFrame) -> DataFrame:
 
     Documents that fail the fixed rules don't count. A pair with fewer than ``MIN_GROUP`` documents takes the
     merged sketches of its language. The range reaches ``SPREADS`` interquartile ranges beyond the quartiles.
+
+    Junk in more than a quarter of a source moves a quartile. So a range reaches no further than the wider of two others:
+    that of the language's other sources, if they have ``MIN_GROUP`` documents, and that around the median by the
+    narrower half of the middle documents. The second leaves room to a source unlike all others.
     """
     names = list(LEAST_SPREAD)
     groups = (measured.where(~base_failed()).select("lang", "source", *[c.alias(n) for n, c in _ratios().items()])
               .groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(n, SKETCH_K).alias(n) for n in names]))
-    languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(*[F.kll_merge_agg_double(n).alias(f"all_{n}") for n in names])
+    language = Window.partitionBy("lang")
+    before, after = (language.orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in (F.asc("source"), F.desc("source")))
+    merged = {"n_others": F.sum("n").over(language) - F.col("n")}
+    for name in names:
+        merge = F.kll_merge_agg_double(name)
+        merged |= {f"all_{name}": merge.over(language), f"before_{name}": merge.over(before), f"after_{name}": merge.over(after)}
     limits = []
     for name in names:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = SPREADS * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))
-        limits.append(F.struct((low - reach if name in TWO_SIDED else F.lit(0.0)).alias("low"), (high + reach).alias("high")).alias(name))
-    return (groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
-            .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*limits).alias("limits")))
+        least = F.lit(LEAST_SPREAD[name])
+        quantiles = lambda sketch: [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75)]
+        low, middle, high = quantiles(F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}")))
+        reach = SPREADS * F.greatest(high - low, least)
+        inner = (SPREADS + 0.5) * F.greatest(2 * F.least(middle - low, high - middle), least)
+        first, last = F.col(f"before_{name}"), F.col(f"after_{name}")
+        others = F.when(F.col("n_others") >= MIN_GROUP, F.when(F.col("has_before") & F.col("has_after"), F.kll_sketch_merge_double(first, last)).when(F.col("has_before"), first).otherwise(last))
+        other_low, _, other_high = quantiles(others)
+        other_reach = SPREADS * F.greatest(other_high - other_low, least)
+        limits.append(F.struct(
+            (F.greatest(low - reach, F.least(middle - inner, other_low - other_reach)) if name in TWO_SIDED else F.lit(0.0)).alias("low"),
+            F.least(high + reach, F.greatest(middle + inner, other_high + other_reach)).alias("high")).alias(name))
+    merged |= {"has_before": F.count("*").over(before) > 0, "has_after": F.count("*").over(after) > 0}
+    return groups.withColumns(merged).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*limits).alias("limits"))
 
 
 def quality_verdicts(measured: DataFrame) -> DataFrame:
