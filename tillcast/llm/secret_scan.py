@@ -1,7 +1,7 @@
 """Credentials in texts: fixed patterns, and a character network for what they miss.
 
-Patterns find keyed assignments, access keys and long hexadecimal strings. Every other long run of
-key-like characters with a digit is a candidate, which a small convolutional network
+Patterns find keyed assignments, access keys and long hexadecimal strings. Every other run of six or more
+key-like characters with a digit or mixed case is a candidate, which a small convolutional network
 judges with the characters around it. The network learns from findings labelled by the patterns. Its output is calibrated on
 findings that it hasn't learned from, and its threshold keeps a wanted share of the true ones.
 """
@@ -31,7 +31,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Finds at least the texts in which one of the three matches.
 ANY_PATTERN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: An equals sign only ends a value; before one stands its name.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{6,}={0,2}")
+#: A capital at the start alone makes a name or the first word of a sentence.
+KEY_LIKE = re.compile(r"[0-9]|[a-z].*[A-Z]|.[A-Z].*[a-z]")
+#: Words and numbers, joined or not: 555-0100, JavaScript, route66.
+ORDINARY = re.compile(r"(?:[0-9]+|[A-Za-z]+[0-9]{0,4})(?:[+/_-]+(?:[0-9]+|[A-Za-z]+[0-9]{0,4}))*")
+
 
 LEFT, VALUE, RIGHT = 24, 40, 8
 WIDTH = LEFT + VALUE + RIGHT
@@ -54,9 +60,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def other_candidates(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Key-like runs with a digit and a letter that no span overlaps."""
-    found = ((m.start(), m.end()) for m in CANDIDATE.finditer(text) if re.search(r"[0-9]", m[0]) and re.search(r"[A-Za-z]", m[0]))
-    return [(a, b) for a, b in found if all(b <= s or e <= a for s, e, _ in spans)]
+    """Key-like runs with a digit or mixed case, unless a span covers all of them."""
+    found = ((m.start(), m.end()) for m in CANDIDATE.finditer(text) if KEY_LIKE.search(m[0]))
+    return [(a, b) for a, b in found if not any(s <= a and b <= e for s, e, _ in spans)]
+
+
+def ordinary_places(text: str, spans: list[tuple[int, int, str]], most: int = 2) -> list[tuple[int, int]]:
+    """The longest words of a text, and its first candidates that are words and numbers and no value of a name."""
+    words = heapq.nlargest(most, ((m.start(), m.end()) for m in re.finditer(r"\S{8,}", text)), key=lambda p: p[1] - p[0])
+    usual = [(a, b) for a, b in other_candidates(text, spans) if ORDINARY.fullmatch(text, a, b) and not re.search(r"[:=]\s*[\"']?$", text[max(0, a - 4) : a])]
+    return [(a, b) for a, b in dict.fromkeys(words + usual[: 2 * most]) if all(b <= s or e <= a for s, e, _ in spans)]
 
 
 def windows(text: str, places: list[tuple[int, int]]) -> np.ndarray:
@@ -120,26 +133,35 @@ class SecretNet:
 def vary(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> None:
     """Change half of the values in place, so that the network knows more than the patterns do.
 
-    A secret gets random letters and digits of either case; a plain word gets a dash and a number, as names of files
-    and versions have.
+    A secret gets random letters and digits, with or without capitals, and any length from 6. A plain word gets a number,
+    after a dash or not, or capitals, as names of files, versions and products have. Half of the examples get the
+    characters around the value from others, since an unknown key may stand in plain text.
     """
     letters = np.array([ord(c) - 30 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"], np.int8)
+    moved, around = np.flatnonzero(rng.random(len(x)) < 0.5), [*range(LEFT), *range(LEFT + VALUE, WIDTH)]
+    x[np.ix_(moved, around)] = x[np.ix_(rng.permutation(moved), around)]
     value = x[:, LEFT : LEFT + VALUE]
     for row, secret in zip(value, y):
         size = np.count_nonzero(row)
         if rng.random() < 0.5 and size >= 8:
             if secret:
-                row[:size] = rng.choice(letters, size)
-            else:
-                at = rng.integers(2, size - 5)
-                row[at], row[at + 1 : at + 1 + rng.integers(1, 5)] = ord("-") - 30, rng.choice(letters[52:])
-
-
-def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int = 1500, seed: int = 7) -> SecretNet:
-    """Fit on three quarters of the findings; calibrate and set the threshold on the others.
-
-    In half of the examples the characters around the value are blanked, so that the value itself must count.
-    """
+                size = rng.integers(6, size + 1)
+                row[size:] = 0
+                row[:size] = rng.choice(letters[rng.choice([0, 26]) :], size)
+                row[rng.integers(size)] = rng.choice(letters[52:])
+                continue
+            at, kind = rng.integers(4, size - 3), rng.integers(3)
+            if kind == 2:
+                row[[0, at]] = rng.choice(letters[:26], 2)
+                continue
+            row[at:] = 0
+            row[at : at + kind] = ord("-") - 30
+            number = rng.choice(letters[52:], min(rng.integers(1, 5), VALUE - at - kind))
+            row[at + kind : at + kind + len(number)] = number
+
+
+def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int = 5000, seed: int = 7) -> SecretNet:
+    """Fit on three quarters of the findings; calibrate and set the threshold on the others, varied alike."""
     rng = np.random.default_rng(seed)
     net, mixed = SecretNet.fresh(rng), [rng.permutation(np.flatnonzero(y == k)) for k in (0, 1)]
     held, groups = np.concatenate([g[: len(g) // 4] for g in mixed]), [g[len(g) // 4 :] for g in mixed]
@@ -147,8 +169,6 @@ def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int =
         pick = np.concatenate([rng.choice(g, 32) for g in groups])
         batch = x[pick]
         vary(batch, y[pick], rng)
-        blank = rng.random(len(batch)) < 0.5
-        batch[np.ix_(blank, [*range(LEFT), *range(LEFT + VALUE, WIDTH)])] = 0
         net.step(batch, y[pick], 0.3 * (1 - t / steps) + 0.02)
     unseen, truth, (a, b) = x[held].copy(), y[held], net.scale
     vary(unseen, truth, rng)
@@ -177,8 +197,7 @@ def fit_secret_net(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SecretNet
             for text in block.column("text").to_pylist():
                 spans = pattern_spans(text)
                 values = [(e - len(re.search(r"[A-Za-z0-9+/_.=-]+$", text[s:e])[0]), e) for s, e, _ in spans]
-                words = heapq.nlargest(2, ((m.start(), m.end()) for m in re.finditer(r"\S{8,}", text)), key=lambda p: p[1] - p[0])
-                words = [(a, b) for a, b in words if all(b <= s or e <= a for s, e, _ in spans)]
+                words = ordinary_places(text, spans)
                 rows.append(windows(text, values + words))
                 labels += [1] * len(values) + [0] * len(words)
             x = np.concatenate(rows)
