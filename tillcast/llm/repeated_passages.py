@@ -1,18 +1,16 @@
-"""Removal of passages that stand elsewhere too, by partitioned suffix trees.
+"""Removal of passages that stand elsewhere too, by hashes of word windows.
 
-Every word starts a suffix of its document. Suffixes whose first 20 words agree meet in one internal
-node of the corpus's suffix tree, at depth 20; consecutive nodes make up the maximal repeats. Only those nodes
-matter here, and they are found top-down with prefixes of growing length:
+A passage repeats where its windows of 20 words do. They are found in two steps:
 
-1. Each 20-word window names its smallest 8-word prefix hash. Equal windows name the same one, so a prefix found
-   in one place only leads to leaves, and its suffixes are done.
-2. The others are split by the hash of all 20 words into groups that fit into memory. In each group, equal hashes are
-   a node, and its first leaf in order of document and place is the original.
+1. Each 20-word window names its smallest 8-word prefix hash. Equal windows name the same one, so windows whose prefix
+   stands in one place only can't repeat, and are done.
+2. The others are split by the hash of all 20 words into as many parts as a shuffle has. In each part, the first of equal
+   windows in order of document and place is the original.
 
 Documents are dealt into groups by id once, and that one exchange serves all steps. Groups
 send packed lists instead of single suffixes, and each prefix or window only once however often
 it occurs in the group, so that a passage in a third of all documents is no burden to one task.
-Suffixes are compared by 64-bit hashes of their words.
+Windows are compared by 64-bit hashes of their words.
 """
 
 from __future__ import annotations
