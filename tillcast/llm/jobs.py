@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.llm import (bpe, language_id, license_scan, ngram_join, packing, quality_rules, repeated_passages, secret_scan,
-                          token_counts, vector_duplicates)
+from tillcast.llm import (bpe, language_id, license_scan, lm_scoring, ngram_join, packing, quality_rules, repeated_passages, secret_scan,
+                          token_counts, vector_duplicates, whitening)
 from tillcast.sources.storage import materialize
 
 
@@ -69,3 +70,13 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut and packed into windows of at most 1024 tokens."""
     return packing.pack_documents(_documents(spark, data_dir), _tokenizer("byte_bpe_50k.json"))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first whitened components of every usable embedding."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model of four fifths of them."""
+    return lm_scoring.score_texts(_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
