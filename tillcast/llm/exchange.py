@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
-PART_BYTES = 48 << 20
+PART_BYTES = 16 << 20
 
 
 def cut_sizes(docs: DataFrame, text: str = "text") -> tuple[int, int]:

@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.batches import text_blocks
 from tillcast.llm.exchange import by_part, cut_sizes, pack, unpack
 from tillcast.llm.words import BASE, hash_words, mix, word_places
-from tillcast.sources.storage import materialize
 
-#: How strongly the shorter context counts, for the second, third ... token of an n-gram.
-STRENGTHS = (300.0, 5.0)
+#: How strongly the shorter context counts, for the second, third ... token of an n-gram. Each one more lengthens the n-grams.
+STRENGTHS = (300.0,)
 SEGMENT = 64
 END = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a longer n-gram's hash that are sent besides its part: a false match then changes one arc in 100,000 at most.
@@ -132,6 +132,25 @@ class Automaton:
         return np.bincount(text, total, len(sizes))
 
 
+def count_training(texts: DataFrame, parts: int) -> tuple[int, int]:
+    """All tokens of ``text``, and the distinct ones."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            tokens, _ = tokens_of(block.column("text"))
+            keys = np.unique(tokens)
+            for i, (part, places) in enumerate(by_part(keys % np.uint64(parts))):
+                yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[places].tobytes()], "tokens": [0 if i else len(tokens)]})
+
+    def count(group: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64)
+        return pa.table({"distinct": [len(np.unique(keys))], "tokens": [sum(group["tokens"].to_pylist())]})
+
+    found = (texts.select("text").mapInArrow(distinct, "part long, keys binary, tokens long")
+             .groupBy("part").applyInArrow(count, "distinct long, tokens long").agg(F.sum("tokens"), F.sum("distinct")).first())
+    return found[0] or 0, found[1] or 0
+
+
 def score_texts(docs: DataFrame, held_out: Column, strengths: tuple[float, ...] = STRENGTHS) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
@@ -143,6 +162,7 @@ def score_texts(docs: DataFrame, held_out: Column, strengths: tuple[float, ...]
     blocks, parts = cut_sizes(docs)
     order = len(strengths) + 1
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    train_tokens, vocabulary = count_training(rows.where("not held_out"), parts)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
     def ask(group: pa.Table) -> pa.Table:
@@ -169,15 +189,11 @@ def score_texts(docs: DataFrame, held_out: Column, strengths: tuple[float, ...]
         counts = np.concatenate([unpack(c, n) for c, n in zip(group["counts"].to_pylist(), sizes)])
         distinct, inverse = np.unique(keys, return_inverse=True)
         totals = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
-        once = np.arange(len(sizes)) == 0  # sums over the part stand in its first row
         return pa.table({"block": group["block"], "length": group["length"], "part": group["part"],
-                         "totals": pa.array([pack(t) for t in np.split(totals[inverse], np.cumsum(sizes)[:-1])], pa.binary()),
-                         "known": once * np.count_nonzero(totals), "learned": once * totals.sum()})
+                         "totals": pa.array([pack(t) for t in np.split(totals[inverse], np.cumsum(sizes)[:-1])], pa.binary())})
 
     asked = rows.groupBy("block").applyInArrow(ask, "block long, length int, part int, n long, keys binary, counts binary")
-    answers = materialize(asked.groupBy("length", "part").applyInArrow(answer, "block long, length int, part int, totals binary, known long, learned long"))
-    sums = answers.where("length = 0").agg(F.sum("known"), F.sum("learned")).first()
-    vocabulary, train_tokens = sums[0] or 0, sums[1] or 0
+    answers = asked.groupBy("length", "part").applyInArrow(answer, "block long, length int, part int, totals binary")
 
     def score(group: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, sizes = tokens_of(group["text"].combine_chunks())
@@ -198,5 +214,5 @@ def score_texts(docs: DataFrame, held_out: Column, strengths: tuple[float, ...]
             "base_score": np.bincount(text, np.log10(model.base)[token], len(sizes)),
             "score": model.score(token, sizes, order - 1)})
 
-    return rows.groupBy("block").cogroup(answers.select("block", "length", "part", "totals").groupBy("block")).applyInArrow(
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
