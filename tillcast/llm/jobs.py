@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import (bpe, language_id, license_scan, lm_scoring, ngram_join, packing, quality_rules, repeated_passages, secret_scan,
-                          token_counts, vector_duplicates, whitening)
+                          token_counts, tokenizer_alignment, vector_duplicates, whitening)
 from tillcast.sources.storage import materialize
 
 
@@ -80,3 +80,8 @@ def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a model of four fifths of them."""
     return lm_scoring.score_texts(_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    return tokenizer_alignment.align_tokenizers(_documents(spark, data_dir), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
