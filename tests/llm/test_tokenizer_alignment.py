@@ -25,6 +25,15 @@ def spans(vocabulary, text):
     return out, b"".join(vocabulary.spelling[i] for _, _, i in out)
 
 
+def test_ids_equal_the_library(files):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(files[0])
+    library.encode_special_tokens = True
+    odd = [t for t in texts() if t] + ["\n", " ", "a\n", "\n a", "a  b", " a", "it's <|endoftext|> x", "a\u00a0b", "a\tb \n\n c", "1 2,3", "x \u2003y"]
+    assert [list(ids) for ids in ta.ByteLevel(files[0]).encode(odd)] == [library.encode(" " + t, add_special_tokens=False).ids for t in odd]
+
+
 def by_pairs(rows, files):
     a, b = ta.ByteLevel(files[0]), ta.Pieces(files[1])
     linked, out = [], []

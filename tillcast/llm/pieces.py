@@ -93,30 +93,34 @@ class PieceStore(dict):
             self.reset()
 
 
-def _tokenizer(path: str):
+def _tokenizer(path: str, plain: bool = False):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain
     tokenizer.no_padding()
     tokenizer.no_truncation()
     return tokenizer
 
 
 @cache
-def library_encoder(path: str) -> Callable[[list[str]], Encoded]:
-    """Ids as the ``tokenizers`` library gives them, without padding, truncation or added tokens."""
-    tokenizer = _tokenizer(path)
+def library_encoder(path: str, plain: bool = False) -> Callable[[list[str]], Encoded]:
+    """Ids as the ``tokenizers`` library gives them, without padding, truncation or added tokens.
+
+    With ``plain`` the strings of special tokens are text like any other.
+    """
+    tokenizer = _tokenizer(path, plain)
     return lambda pieces: Encoded.of([e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
 @cache
-def spaced_encoder(path: str) -> Callable[[list[str]], Encoded]:
+def spaced_encoder(path: str, plain: bool = False) -> Callable[[list[str]], Encoded]:
     """The same for byte-level vocabularies, with thousands of pieces in each call.
 
     The pieces of a call are joined by spaces. Each token stands for as many bytes as it has letters, which tells
     where the ids of each piece end.
     """
-    tokenizer, single = _tokenizer(path), library_encoder(path)
+    tokenizer, single = _tokenizer(path, plain), library_encoder(path, plain)
     width = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, i in tokenizer.get_vocab().items():
         width[i] = len(token)

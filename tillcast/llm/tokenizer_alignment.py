@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.batches import text_blocks
 from tillcast.llm.exchange import by_part, cut_sizes, pack, unpack
+from tillcast.llm.pieces import PieceStore, spaced_encoder
 from tillcast.sources.storage import materialize
 
 BLOCK_BYTES = 2 << 20
@@ -36,19 +36,21 @@ class ByteLevel:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(path)
-        self.library.no_padding()
-        self.library.no_truncation()
-        self.library.encode_special_tokens = True
+        vocabulary = Tokenizer.from_file(path)
         # Bytes with a visible Latin-1 letter stand for themselves; the others follow from code point 256 on.
         visible = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
         hidden = [b for b in range(256) if b not in visible]
         letters = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        entries = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
+        entries = [vocabulary.id_to_token(i) or "" for i in range(vocabulary.get_vocab_size())]
         self.spelling = [bytes(map(letters.get, e)) if all(c in letters for c in e) else e.encode() for e in entries]
+        self.store = PieceStore(spaced_encoder(path, plain=True), spaced=True)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text with a space before it."""
+        self.store.trim()
+        codes = [self.store.codes(self.store.split("x " + t)[1:]) for t in texts]  # what follows a word keeps its space
+        self.store.settle()
+        return [self.store.join(c).astype(np.int64) for c in codes]
 
 
 class Pieces:
@@ -61,8 +63,8 @@ class Pieces:
         pieces = [(self.library.id_to_piece(i), self.library.is_byte(i)) for i in range(self.library.get_piece_size())]
         self.spelling = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.library.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(ids, np.int64) for ids in self.library.encode(texts, num_threads=1)]
 
 
 class Aligner:
@@ -74,13 +76,13 @@ class Aligner:
         sizes = ((len(self.a.spelling), b"|"), (len(self.b.spelling), b";"))
         self.written = [b"%d%s" % (i, mark) for n, last in sizes for i in range(n) for mark in (b",", last)]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, list[list[int]], list[list[int]]]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """Which texts both vocabularies spell byte by byte, and the ids of those."""
         a, b = self.a.encode(texts), self.b.encode(texts)
         same = np.zeros(len(texts), bool)
         for i, text in enumerate(texts):
             wanted = b" " + text.encode()
-            same[i] = all(b"".join(map(v.spelling.__getitem__, ids)) == wanted for v, ids in ((self.a, a[i]), (self.b, b[i])))
+            same[i] = all(b"".join(map(v.spelling.__getitem__, ids.tolist())) == wanted for v, ids in ((self.a, a[i]), (self.b, b[i])))
         return same, [x for x, s in zip(a, same) if s], [x for x, s in zip(b, same) if s]
 
 
@@ -89,38 +91,35 @@ def aligner(file_a: str, file_b: str) -> Aligner:
     return Aligner(file_a, file_b)
 
 
-def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-    return np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum()), sizes
-
-
-def align(by: Aligner, rows_a: list[list[int]], rows_b: list[list[int]], copies: np.ndarray) -> dict:
+def align(by: Aligner, rows_a: list[np.ndarray], rows_b: list[np.ndarray], copies: np.ndarray) -> dict:
     """Groups and links of texts with the given ids: arrays per text, and the distinct pairs of all of them.
 
     As tokens cover a text without gaps, each stretch between neighbouring token ends belongs to one token of either
     side, and each pair that overlaps shares exactly one stretch.
     """
-    (a, n_a), (b, n_b) = _flat(rows_a), _flat(rows_b)
+    a, b = np.concatenate(rows_a), np.concatenate(rows_b)
+    n_a, n_b = (np.fromiter(map(len, rows), np.int64) for rows in (rows_a, rows_b))
     ends_a, ends_b = np.cumsum(by.bytes_a[a]), np.cumsum(by.bytes_b[b])
-    text_ends = ends_a[np.cumsum(n_a) - 1]
-    both = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    stretches = np.union1d(ends_a, ends_b)
-    pairs = a[np.searchsorted(ends_a, stretches)] << 32 | b[np.searchsorted(ends_b, stretches)]
+    ends = np.zeros((3, int(ends_a[-1]) + 1), bool)  # where tokens of either side and texts end, by byte
+    ends[0, ends_a] = ends[1, ends_b] = ends[2, ends_a[np.cumsum(n_a) - 1]] = True
+    both, stretches = ends[0] & ends[1], np.flatnonzero(ends[0] | ends[1])
+    before_a, before_b, text, group = (np.cumsum(x, dtype=np.int32) - x for x in (*ends, both))  # how many end earlier
+    pairs = a[before_a[stretches]] << 32 | b[before_b[stretches]]
     keys, rank = np.unique(pairs, return_inverse=True)
-    text = np.searchsorted(text_ends, stretches)
-    held, times = np.unique(text * len(keys) + rank, return_counts=True)
+    held, times = np.unique(text[stretches] * len(keys) + rank, return_counts=True)
     holder, held = np.divmod(held, len(keys))
 
-    group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
-    codes = np.empty(len(a) + len(b), np.int64)
-    codes[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 2 * a + (both[group_a] == ends_a)
-    codes[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = 2 * (len(by.bytes_a) + b) + (both[group_b] == ends_b)
+    group_a, group_b = group[ends_a], group[ends_b]
+    shared = np.flatnonzero(both)
+    codes = np.empty(len(a) + len(b), np.int64)  # the ids of a group, first those of one side and then those of the other
+    codes[np.arange(len(a)) + np.r_[0, before_b[shared] + 1][group_a]] = 2 * a + both[ends_a]
+    codes[np.arange(len(b)) + before_a[shared][group_b] + 1] = 2 * (len(by.bytes_a) + b) + both[ends_b]
     cuts = np.cumsum(n_a + n_b)
     written = [b"".join(map(by.written.__getitem__, codes[lo:hi].tolist()))[:-1] for lo, hi in zip(cuts - n_a - n_b, cuts)]
     per_text = len(n_a)
     return {
-        "n_a": n_a, "n_b": n_b, "n_groups": np.bincount(np.searchsorted(text_ends, both), minlength=per_text),
-        "n_links": np.bincount(text, minlength=per_text), "groups": [hashlib.sha256(w).hexdigest() for w in written],
+        "n_a": n_a, "n_b": n_b, "n_groups": np.bincount(text[shared], minlength=per_text),
+        "n_links": np.bincount(text[stretches], minlength=per_text), "groups": [hashlib.sha256(w).hexdigest() for w in written],
         "keys": keys, "counts": np.bincount(held, copies[holder], len(keys)).astype(np.int64),
         "n_held": np.bincount(holder, minlength=per_text), "held": held, "times": times}
 
