@@ -161,6 +161,18 @@ def dense_panel(rollup: DataFrame, unsold: bool = True) -> DataFrame:
     return attach_calendar(panel, daily_calendar(rollup)).select(*PANEL_COLUMNS)
 
 
+def recent_rollup(rollup: DataFrame, days: int) -> DataFrame:
+    """The last ``days`` + 1 days of the rollup, and what each series carries into them.
+
+    The day before holds the last price, footfall and category of every series sold earlier. Features of the last date that look back
+    no further come out as from the whole history.
+    """
+    start = rollup.agg(F.date_sub(F.max("date"), days)).scalar()
+    earlier = rollup.where(F.col("date") < start).groupBy(*SERIES_KEYS).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("date"))).alias(c) for c in FILLED_FORWARD])
+    return rollup.where(F.col("date") >= start).unionByName(earlier.withColumn("date", F.date_sub(start, 1)), allowMissingColumns=True)
+
+
 def reindex_series(rollup: DataFrame) -> DataFrame:
     """Fill missing days inside each series between its own first and last date."""
     return expand_series(rollup, filled=("avg_price", "footfall")).select(

@@ -35,6 +35,13 @@ def build_features(sales: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
     return feat.drop_incomplete(table) if drop else table
 
 
+def latest_features(sales: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The feature row of every series on the last date, from the days that its features look back on."""
+    state = materialize(pnl.recent_rollup(pnl.daily_rollup(sales), max(*cfg.lags, *cfg.windows)))
+    table = feat.add_features(pnl.dense_panel(state, unsold=False), cfg, with_targets=False)
+    return table.where(F.col("date") == pnl.date_bounds(state)[1])
+
+
 def daily_store_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per store, item and day with the per-column rollup rules."""
     return pnl.daily_rollup(read_sales(spark, data_dir))
