@@ -2,13 +2,14 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import prose, table
 from tillcast.llm.components import connected_components
 from tillcast.llm.ngram_join import choose_bands, ngram_join
 from tillcast.llm.repeated_passages import repeat_report
-from tillcast.llm.vector_duplicates import vector_duplicates
+from tillcast.llm.vector_duplicates import plan_trees, vector_duplicates
 
 
 def test_bands_reach_the_wanted_recall():
@@ -97,3 +98,15 @@ def test_similar_vectors_against_all_pairs(spark):
     got = {r.vec_id: r for r in vector_duplicates(vectors).where("vec_id is not null").collect()}
     assert {i: r.n_links for i, r in got.items()} == {i: near.get(i, 0) for i in got}
     assert vector_duplicates(vectors.limit(0)).count() == 0
+
+
+def test_trees_and_blocks_find_nearly_all_links(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(150, 32))
+    x = centres[rng.integers(0, 150, 1_500)] + rng.normal(size=(1_500, 32)) * 0.22
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.95).sum(1) - 1
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert plan_trees(1_500, 0.95, 60)[0] >= 5
+    got = {r.vec_id: r.n_links for r in vector_duplicates(vectors, leaf=60, block=40).collect()}
+    assert all(got[i] <= n for i, n in enumerate(links)) and sum(got.values()) >= 0.99 * links.sum() > 1_000

@@ -26,25 +26,49 @@ from tillcast.llm.samples import bounded_sample
 from tillcast.sources.storage import materialize
 
 THRESHOLD = 0.95
-TREES = 6
+#: Share of the pairs at the threshold that at least one tree must keep together.
+RECALL = 0.9999
+#: Vectors go to both sides within this share of the distance that a pair at the threshold usually has along a direction.
+SPILL = 0.25
 SAMPLE = 20_000
 LEAF = 1_000
 BLOCK = 2_000
 
 
+def split_shares(threshold: float, spill: float = SPILL) -> tuple[float, float]:
+    """Of vectors at a split, the share that goes to both sides; of pairs at the threshold, the share that it parts.
+
+    Along a random direction two unit vectors are close to normal, with their cosine as correlation.
+    """
+    rng = np.random.default_rng(7)
+    one, other = rng.normal(size=(2, 400_000))
+    other = threshold * one + math.sqrt(max(0.0, 1 - threshold**2)) * other
+    margin = spill * math.sqrt(max(0.0, 2 - 2 * threshold))
+    return float((abs(one) <= margin).mean()), float(((np.minimum(one, other) <= -margin) & (np.maximum(one, other) > margin)).mean())
+
+
+def plan_trees(rows: int, threshold: float, leaf: int = LEAF, recall: float = RECALL) -> tuple[int, int]:
+    """Depth and number of trees. Spill fills the leaves, and each level parts some of the pairs."""
+    both, parted = split_shares(threshold)
+    depth = max(0, math.ceil(math.log(max(1, rows / leaf)) / math.log(2 / (1 + both))))
+    missed = 1 - (1 - parted) ** depth
+    return depth, 1 if missed <= 1 - recall else math.ceil(math.log(1 - recall) / math.log(missed))
+
+
 class Forest:
     """Trees of hyperplanes. Vectors within ``spill`` of one go to both sides.
 
     Two unit vectors of cosine c differ by sqrt(2 - 2c) at most, and by that over the square root of the dimension in a
-    usual random direction. A spill of that size each way keeps most close pairs together.
+    usual random direction. With a small part of that as spill a tree parts some close pairs, but few vectors are repeated, so
+    more trees cost less than more spill.
     """
 
-    def __init__(self, sample: np.ndarray, rows: int, threshold: float, trees: int = TREES, leaf: int = LEAF, seed: int = 11):
+    def __init__(self, sample: np.ndarray, rows: int, threshold: float, leaf: int = LEAF, seed: int = 11):
         rng = np.random.default_rng(seed)
         n, dim = sample.shape
-        self.spill = math.sqrt(max(0.0, 2 - 2 * threshold)) / math.sqrt(max(1, dim))
+        self.spill = SPILL * math.sqrt(max(0.0, 2 - 2 * threshold)) / math.sqrt(max(1, dim))
+        depth, trees = plan_trees(rows, threshold, leaf)
         self.trees = []
-        depth = max(0, math.ceil(math.log2(max(1, rows / leaf))))
         for _ in range(trees):
             nodes: dict[int, tuple[np.ndarray, float]] = {}
             waiting = [(1, np.arange(n), 0)]
@@ -96,7 +120,7 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
             .groupBy("vector").agg(F.min("vec_id").alias("key"), F.count("*").alias("n")))
 
 
-def near_pairs_by_leaf(distinct: DataFrame, threshold: float, trees: int = TREES) -> DataFrame:
+def near_pairs_by_leaf(distinct: DataFrame, threshold: float, leaf: int = LEAF, block: int = BLOCK) -> DataFrame:
     """``key, n_links, near`` of each block of each leaf: links found there and a key that they lead to, the same
     one for all that hang together.
 
@@ -110,7 +134,7 @@ def near_pairs_by_leaf(distinct: DataFrame, threshold: float, trees: int = TREES
     forests = {}
     for dim, group in by_size.items():
         x = np.array(sorted(group))
-        forests[dim] = Forest(x / np.linalg.norm(x, axis=1, keepdims=True), rows, threshold, trees)
+        forests[dim] = Forest(x / np.linalg.norm(x, axis=1, keepdims=True), rows, threshold, leaf)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +155,7 @@ def near_pairs_by_leaf(distinct: DataFrame, threshold: float, trees: int = TREES
 
     routed = materialize(distinct.mapInArrow(route, "key long, n long, dim long, unit array<double>, leaves array<long>"))
     placed = routed.select("*", F.explode("leaves").alias("leaf"))
-    blocks = placed.groupBy("dim", "leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = placed.groupBy("dim", "leaf").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     tasks = (placed.join(blocks, ["dim", "leaf"]).withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -180,16 +204,18 @@ def _first_shared(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, pa
     return out
 
 
-def vector_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, trees: int = TREES) -> DataFrame:
+def vector_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, leaf: int = LEAF, block: int = BLOCK) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors`` (``vec_id``, ``embedding``).
 
+    Leaves aim at ``leaf`` vectors; one with more than ``block`` is compared in parts of that size.
+
     ``n_links``: other vectors found with a cosine of ``threshold`` or more; ``component_id``: smallest id
     that links lead to; ``kept``: whether that is the vector itself. Unusable vectors link with nothing. Equal vectors link with
     each other. Vectors of different lengths never link.
     """
     vectors = vectors.select("vec_id", "embedding")
     distinct = materialize(unit_vectors(vectors))
-    found = materialize(near_pairs_by_leaf(distinct, threshold, trees))
+    found = materialize(near_pairs_by_leaf(distinct, threshold, leaf, block))
     components = connected_components(found.select(F.col("key").alias("a"), F.col("near").alias("b")))
     links = found.groupBy("key").agg(F.sum("n_links").alias("links"))
     groups = (distinct.join(links, "key", "left").join(components, F.col("key") == F.col("node"), "left")
