@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import ramp, sales_rows
 from tillcast.operators import evaluation as ev
 from tillcast.operators import panel as pnl
 from tillcast.operators import split
+from tillcast.plans import panel_jobs
 from tillcast.plans.panel_jobs import build_features
 
 D = dt.date
@@ -122,3 +124,26 @@ def test_plan_has_no_python_and_one_window_shuffle(spark):
     plan = ft._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Window") >= 1
+
+
+def test_days_of_unsold_pairs_are_spread_over_tasks(spark):
+    """Twenty stores that each sell an item of their own: 380 pairs never met."""
+    rows = [{"date": dt.date(2025, 1, 1 + i % 28), "store_id": f"S{i}", "item_id": f"I{i}", "units_sold": 1} for i in range(20)]
+    rollup = pnl.daily_rollup(sales_rows(spark, rows))
+    days = pnl.unsold_series(rollup, pnl.date_bounds(rollup)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in days) == 380 * 20 and max(r["count"] for r in days) < 0.3 * 380 * 20
+
+
+def test_model_matrix_by_hand(spark, tmp_path):
+    """One item sells i units on day i at a price of 2, so every feature of a day can be written down."""
+    start = dt.date(2025, 1, 1)
+    sales_rows(spark, [{"date": start + dt.timedelta(days=i), "store_id": "S", "item_id": "I", "units_sold": i, "avg_price": 2.0, "is_weekend": 0}
+                       for i in range(60)]).write.parquet(str(tmp_path / "sales_records.parquet"))
+    rows = {r.date: r for part in ("train", "test") for r in panel_jobs.model_matrix(spark, str(tmp_path), part).collect()}
+    assert min(rows) == start + dt.timedelta(days=28) and max(rows) == start + dt.timedelta(days=52)
+    day = rows[start + dt.timedelta(days=40)]  # 10 February 2025, a Monday
+    deviation = [math.sqrt(n * (n + 1) / 12) for n in (7, 14, 28)]
+    turn = 2 * math.pi
+    wanted = [39, 37, 33, 26, 12, 36, 32.5, 25.5, *deviation, 39, 0, 2, 0, 0, 0, math.sin(turn * 0 / 7), math.cos(turn * 0 / 7),
+              math.sin(turn * 2 / 12), math.cos(turn * 2 / 12), 0, 0]
+    assert list(day.features) == pytest.approx(wanted) and [day[f"y_t_plus_{h}"] for h in range(1, 8)] == list(range(41, 48))

@@ -122,7 +122,8 @@ def expand_series(rollup: DataFrame, bounds: tuple[Column, Column] | None = None
 def unsold_series(rollup: DataFrame, bounds: tuple[Column, Column]) -> DataFrame:
     """Every day of each store and item that never met; only their keys and the values of a day without sales."""
     pairs = rollup.select("store_id").distinct().crossJoin(rollup.select("item_id").distinct())
-    return (pairs.join(rollup.select(*SERIES_KEYS).distinct(), list(SERIES_KEYS), "left_anti")
+    tasks = int(rollup.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few pairs, but each has all days of the span
+    return (pairs.join(rollup.select(*SERIES_KEYS).distinct(), list(SERIES_KEYS), "left_anti").repartition(tasks, *SERIES_KEYS)
             .select(*SERIES_KEYS, F.explode(F.sequence(*bounds)).alias("date"),
                     *[F.lit(none).cast(rollup.schema[c].dataType).alias(c) for c, none in NO_SALE.items()]))
 
