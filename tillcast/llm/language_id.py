@@ -120,7 +120,7 @@ def best_labels(scores: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) -
     steps = int(sizes.max(initial=0))
     alive = np.searchsorted(-sizes[order], -np.arange(steps), "left")
     value = np.zeros((len(sizes), scores.shape[1]))
-    came = np.zeros(scores.shape, np.int8)
+    came = np.zeros(scores.shape, np.int16)
     same = np.arange(scores.shape[1])
     for t in range(steps):
         k = alive[t]

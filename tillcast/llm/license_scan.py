@@ -35,7 +35,8 @@ NOTICES = [
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
 ]
 CONTAINMENT = 0.9
-BLOCK_WORDS, BLOCK_STEP = 64, 32
+#: The matching words must stand within so many times the notice's length.
+STRETCH = 1.5
 
 #: Everything but digits, letters a-z and characters beyond ASCII, after lower-casing.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -66,38 +67,45 @@ def phrase_hits(docs: DataFrame) -> DataFrame:
 
 
 def notice_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, text_key, labels, containment`` of the texts with a block that matches a notice.
+    """``doc_id, text_key, labels, containment`` of the texts that hold ``containment`` of a notice's words close together.
 
+    Texts are cut into overlapping blocks, so long that a passage of ``STRETCH`` times the longest notice lies whole in one. The
+    filters find the blocks with enough words of a notice; a match then needs them within ``STRETCH`` times that notice's length.
     ``notices`` is a list on the driver, so its words are few; only their document counts are collected.
     Equal rows of ``docs`` give one row.
     """
     words = F.split(_joined_words(F.col("text")), " ")
     spark = docs.sparkSession
-    wanted = [r.words for r in spark.createDataFrame([(t,) for _, t in notices], "text string").select(F.array_distinct(words).alias("words")).collect()]
+    found = spark.createDataFrame([(t,) for _, t in notices], "text string").select(F.size(words), F.array_distinct(words)).collect()
+    wanted, reach = [row for _, row in found], [math.ceil(STRETCH * size) for size, _ in found]
+    step = max(reach)
     vocabulary = sorted({w for row in wanted for w in row})
     literal = lambda items: F.array(*map(F.lit, items))
     counts = dict(docs.select(F.explode(F.array_intersect(literal(vocabulary), words)).alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     place = {w: i for i, w in enumerate(order)}
     index = []
-    for (label, _), row in zip(notices, wanted):
+    for (label, _), row, near in zip(notices, wanted, reach):
         row, need = sorted(row, key=place.get), math.ceil(containment * len(row) - 1e-9)
-        index += [(row[i], i, label, row, need) for i in range(len(row) - need + 1)]
-    prefixes = spark.createDataFrame(index, "word string, place int, label string, notice array<string>, need int")
+        index += [(row[i], i, label, row, need, near) for i in range(len(row) - need + 1)]
+    prefixes = spark.createDataFrame(index, "word string, place int, label string, notice array<string>, need int, near int")
     blocks = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"))
               .where(F.arrays_overlap("words", literal(sorted({i[0] for i in index}))))
               .select("doc_id", "text_key", F.explode(F.transform(
-                  F.sequence(F.lit(0), F.floor((F.size("words") - 1) / BLOCK_STEP).cast("int")),
-                  lambda i: F.array_intersect(literal(order), F.slice("words", i * BLOCK_STEP + 1, F.lit(BLOCK_WORDS))))).alias("block"))
+                  F.sequence(F.lit(0), F.floor((F.size("words") - 1) / step).cast("int")),
+                  lambda i: F.slice("words", i * step + 1, F.lit(2 * step)))).alias("passage"))
+              .withColumn("block", F.array_intersect(literal(order), "passage"))
               .where(F.size("block") >= min(i[4] for i in index)))
     left = F.least(F.size("notice") - F.col("place"), F.size("block") - F.col("at"))
-    overlap = F.size(F.array_intersect("block", "notice"))
-    return (blocks.select("doc_id", "text_key", "block", F.posexplode("block").alias("at", "word"))
+    places = F.sequence(F.lit(1), F.size("passage"))
+    overlap = F.array_max(F.transform(places, lambda i: F.size(F.array_intersect(F.slice("passage", i, F.col("near")), "notice"))))
+    return (blocks.select("doc_id", "text_key", "passage", "block", F.posexplode("block").alias("at", "word"))
             .join(F.broadcast(prefixes), "word")
             .where((F.size("block") >= F.col("need")) & (left + F.least("place", "at") >= F.col("need")))
-            .where(overlap >= F.col("need"))
+            .where(F.size(F.array_intersect("block", "notice")) >= F.col("need"))
+            .withColumn("overlap", overlap).where("overlap >= need")
             .groupBy("doc_id", "text_key")
-            .agg(F.collect_set("label").alias("labels"), F.max(overlap / F.size("notice")).alias("containment")))
+            .agg(F.collect_set("label").alias("labels"), F.max(F.col("overlap") / F.size("notice")).alias("containment")))
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
