@@ -28,7 +28,7 @@ from tillcast.llm.exchange import by_part, cut_sizes, pack, unpack
 from tillcast.llm.words import BASE, hash_words, mix, word_places
 
 #: How strongly the shorter context counts, for the second, third ... token of an n-gram. Each one more lengthens the n-grams.
-STRENGTHS = (300.0,)
+STRENGTHS = (300.0, 5.0)
 SEGMENT = 64
 END = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a longer n-gram's hash that are sent besides its part: a false match then changes one arc in 100,000 at most.
@@ -168,31 +168,27 @@ def score_texts(docs: DataFrame, held_out: Column, strengths: tuple[float, ...]
     def ask(group: pa.Table) -> pa.Table:
         tokens, sizes = tokens_of(group["text"].combine_chunks())
         learned = np.repeat(~group["held_out"].to_numpy(), sizes)
-        out = {"block": [], "length": [], "part": [], "n": [], "keys": [], "counts": []}
+        out = {"block": [], "length": [], "part": [], "n": [], "first": [], "gaps": [], "counts": []}
         for k, gram in enumerate(grams_of(tokens, sizes, order)):
             counts = np.bincount(gram.at[learned & (gram.at >= 0)], minlength=len(gram.keys))
             for part, places in gram.parts(parts):
-                keys = gram.keys[places]
-                if k:
-                    keys = keys >> np.uint64(64 - SENT_BITS)
-                    sent = (keys >> np.uint64(8)).astype("<u4").tobytes() + keys.astype(np.uint8).tobytes()
-                for name, value in zip(out, (group["block"][0].as_py(), k, part, len(keys), sent if k else keys.tobytes(), pack(counts[places]))):
+                keys = gram.keys[places] >> np.uint64(64 - SENT_BITS if k else 0)  # in rising order, so the gaps are smaller
+                sent = (group["block"][0].as_py(), k, part, len(keys), int(keys[:1].view(np.int64)[0]), pack(np.diff(keys, prepend=keys[:1])), pack(counts[places]))
+                for name, value in zip(out, sent):
                     out[name].append(value)
-        return pa.table(out, schema=pa.schema([("block", pa.int64()), ("length", pa.int32()), ("part", pa.int32()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+        return pa.table(out, schema=pa.schema([("block", pa.int64()), ("length", pa.int32()), ("part", pa.int32()), ("n", pa.int64()), ("first", pa.int64()), ("gaps", pa.binary()), ("counts", pa.binary())]))
 
     def answer(group: pa.Table) -> pa.Table:
-        sizes, sent = group["n"].to_numpy(), group["keys"].to_pylist()
-        if group["length"][0].as_py():
-            keys = np.concatenate([np.frombuffer(s, "<u4", n).astype(np.uint64) << np.uint64(8) | np.frombuffer(s, np.uint8, n, 4 * n) for s, n in zip(sent, sizes)])
-        else:
-            keys = np.concatenate([np.frombuffer(s, np.uint64) for s in sent])
+        sizes = group["n"].to_numpy()
+        keys = np.concatenate([np.cumsum(unpack(g, n), dtype=np.uint64) + f for g, n, f in zip(
+            group["gaps"].to_pylist(), sizes, group["first"].to_numpy().view(np.uint64))])
         counts = np.concatenate([unpack(c, n) for c, n in zip(group["counts"].to_pylist(), sizes)])
         distinct, inverse = np.unique(keys, return_inverse=True)
         totals = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
         return pa.table({"block": group["block"], "length": group["length"], "part": group["part"],
                          "totals": pa.array([pack(t) for t in np.split(totals[inverse], np.cumsum(sizes)[:-1])], pa.binary())})
 
-    asked = rows.groupBy("block").applyInArrow(ask, "block long, length int, part int, n long, keys binary, counts binary")
+    asked = rows.groupBy("block").applyInArrow(ask, "block long, length int, part int, n long, first long, gaps binary, counts binary")
     answers = asked.groupBy("length", "part").applyInArrow(answer, "block long, length int, part int, totals binary")
 
     def score(group: pa.Table, answered: pa.Table) -> pa.Table:
