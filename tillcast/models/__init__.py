@@ -1 +1 @@
-"""Boosted-tree horizon models on Spark MLlib: presets, early stopping, persistence."""
+"""Boosted-tree horizon models: growing trees, training on Spark, versions."""
