@@ -24,13 +24,19 @@ def cut_sizes(docs: DataFrame, text: str = "text") -> tuple[int, int]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers from 0 on in the fewest whole bytes that hold them all."""
+    """Numbers from 0 on in the fewest whole bytes that hold them all.
+
+    The lowest bytes of all numbers come first. Most numbers are small, so the higher ones are zeros that shuffles compress away.
+    """
     top = int(values.max()) if len(values) else 0
-    return values.astype(np.min_scalar_type(top)).tobytes()
+    narrow = values.astype(np.min_scalar_type(top))
+    return narrow.view(np.uint8).reshape(len(values), narrow.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // n}") if n else np.zeros(0, np.uint8)
+    if not n:
+        return np.zeros(0, np.uint8)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(-1, n).T).view(f"u{len(data) // n}").ravel()
 
 
 def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
