@@ -132,6 +132,12 @@ class Automaton:
         return np.bincount(text, total, len(sizes))
 
 
+def keys_from_gaps(group: pa.Table) -> np.ndarray:
+    """The keys of all rows, each of which has its number of keys, the first one, and the gaps between them."""
+    return np.concatenate([np.cumsum(unpack(g, n), dtype=np.uint64) + f for g, n, f in zip(
+        group["gaps"].to_pylist(), group["n"].to_numpy(), group["first"].to_numpy().view(np.uint64))])
+
+
 def count_training(texts: DataFrame, parts: int) -> tuple[int, int]:
     """All tokens of ``text``, and the distinct ones."""
 
@@ -140,13 +146,15 @@ def count_training(texts: DataFrame, parts: int) -> tuple[int, int]:
             tokens, _ = tokens_of(block.column("text"))
             keys = np.unique(tokens)
             for i, (part, places) in enumerate(by_part(keys % np.uint64(parts))):
-                yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[places].tobytes()], "tokens": [0 if i else len(tokens)]})
+                own = keys[places]
+                yield pa.RecordBatch.from_pydict({"part": [part], "n": [len(own)], "first": own[:1].view(np.int64), "gaps": [pack(np.diff(own, prepend=own[:1]))],
+                                                  "tokens": [0 if i else len(tokens)]})
 
     def count(group: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64)
+        keys = keys_from_gaps(group)
         return pa.table({"distinct": [len(np.unique(keys))], "tokens": [sum(group["tokens"].to_pylist())]})
 
-    found = (texts.select("text").mapInArrow(distinct, "part long, keys binary, tokens long")
+    found = (texts.select("text").mapInArrow(distinct, "part long, n long, first long, gaps binary, tokens long")
              .groupBy("part").applyInArrow(count, "distinct long, tokens long").agg(F.sum("tokens"), F.sum("distinct")).first())
     return found[0] or 0, found[1] or 0
 
@@ -180,8 +188,7 @@ def score_texts(docs: DataFrame, held_out: Column, strengths: tuple[float, ...]
 
     def answer(group: pa.Table) -> pa.Table:
         sizes = group["n"].to_numpy()
-        keys = np.concatenate([np.cumsum(unpack(g, n), dtype=np.uint64) + f for g, n, f in zip(
-            group["gaps"].to_pylist(), sizes, group["first"].to_numpy().view(np.uint64))])
+        keys = keys_from_gaps(group)
         counts = np.concatenate([unpack(c, n) for c, n in zip(group["counts"].to_pylist(), sizes)])
         distinct, inverse = np.unique(keys, return_inverse=True)
         totals = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
