@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import string
 import zlib
 
 import numpy as np
@@ -7,9 +9,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import table
+from tillcast.llm import bpe
 from tillcast.llm.bpe import bpe_round_trip
 from tillcast.llm.packing import pack_documents, pack_lengths
-from tillcast.llm.pieces import PieceStore, library_encoder
+from tillcast.llm.pieces import offset_encoder
 from tillcast.llm.token_counts import count_in_chunks, token_counts
 
 
@@ -31,11 +34,29 @@ def test_counts_equal_the_library(spark, word_ids):
     assert all(r.over_limit == (r.n_tokens > 100) for r in got)
 
 
+def long_texts():
+    """Made-up texts with long words, repeated letters, marks, accents and a special string, where chunks are hard to join."""
+    rng = random.Random(6)
+    draw = lambda letters, n: "".join(rng.choices(letters, k=n))
+    return ["a longer text, with words " * 40, "x" * 500 + " y " + "z" * 90, "ab " * 300 + "q" * 400, "y" + "x" * 901, "abc" * 300, " " * 700 + "a" + " " * 300,
+            *(draw(string.ascii_lowercase, 900) for _ in range(20)), *(draw("ab", 700) for _ in range(20)), *(draw("aeE'st! 1é\u0301日🎉\n", 600) for _ in range(40)),
+            "so <|endoftext|>" * 50, "'s!'s''t" * 90]
+
+
 def test_chunks_splice_to_the_whole_count(word_ids):
-    store = PieceStore(library_encoder(vocabulary("word_bpe_49k.json")))
-    for text in ("a longer text, with words " * 40, "x" * 500 + " y " + "z" * 90, "ab " * 300 + "q" * 400):
-        for chunk, overlap in ((20, 2), (64, 8), (300, 40)):
-            assert count_in_chunks(store, text, chunk, overlap) == len(word_ids(text))
+    encode = offset_encoder(vocabulary("word_bpe_49k.json"))
+    for text in long_texts():
+        for chunk, overlap in ((20, 14), (64, 14), (300, 40)):
+            assert count_in_chunks(encode, text, chunk, overlap) == len(word_ids(text)), text
+
+
+def test_long_words_merge_in_chunks(word_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "LONG_WORD", 50)
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", 100)
+    monkeypatch.setattr(bpe, "OVERLAP_BYTES", 16)
+    texts = long_texts()
+    for text, ids in zip(texts, bpe.WordBpe(vocabulary("word_bpe_49k.json")).encode(texts)):
+        assert ids.tolist() == word_ids(text), text
 
 
 def test_encoding_and_decoding_equal_the_library(spark, word_ids):

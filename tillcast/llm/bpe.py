@@ -3,7 +3,7 @@
 The words of a block lie in one flat array of symbols. Each round looks up every
 adjacent pair by binary search in the sorted pair keys of the vocabulary, takes the pair of lowest
 rank in each word, and merges it wherever it stands in that word. Words without a known
-pair are done and leave the array.
+pair are done and leave the array. Long words take their merges from a queue instead.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import hashlib
 import json
 import re
 import unicodedata
-from functools import cache
+from functools import cache, partial
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,16 @@ from pyspark.sql import DataFrame
 
 from tillcast.llm.batches import TaskValue, map_texts
 from tillcast.llm.pieces import Encoded, PieceStore
+from tillcast.llm.splicing import Placed, spliced_ids
 
 #: How the vocabulary splits normalised text into words; white space between them is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 SPACES = regex.compile(r"\p{White_Space}+")
 WORD_END = "</w>"
 NO_RANK = np.iinfo(np.int64).max
+LONG_WORD = 1024
+CHUNK_BYTES = 1 << 16
+OVERLAP_BYTES = 256
 
 
 def byte_letters() -> list[str]:
@@ -49,6 +54,7 @@ class WordBpe:
         self.tokens = [""] * self.size
         for token, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = token
+        self.widths = np.array([len(t.removesuffix(WORD_END)) for t in self.tokens], np.int64)
         letters = byte_letters()
         self.inner = np.array([vocab.get(c, -1) for c in letters], np.int64)
         self.final = np.array([vocab.get(c + WORD_END, -1) for c in letters], np.int64)
@@ -56,6 +62,7 @@ class WordBpe:
         merged = np.array([vocab[a + b] for a, b in spec["model"]["merges"]], np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.merged = keys[order], order, merged
+        self.rank_of = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(spec["model"]["merges"])}
 
     def words(self, text: str) -> list[str]:
         """Normalised words of a text without special tokens."""
@@ -65,8 +72,45 @@ class WordBpe:
         return WORDS.findall(text.replace("Σ", "σ").lower())
 
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word."""
+        """Ids of each word. Long words, which would need many rounds, are merged one by one, in overlapping chunks."""
         raw = [w.encode() for w in words]
+        out = self._merge_rounds([w if len(w) <= LONG_WORD else b"" for w in raw])
+        for i, word in enumerate(raw):
+            if len(word) > LONG_WORD:
+                out[i] = spliced_ids(len(word), partial(self._placed, word), CHUNK_BYTES, OVERLAP_BYTES)
+        return out
+
+    def _placed(self, word: bytes, a: int, b: int) -> Placed:
+        """The tokens of a part of a word."""
+        ids = self._merge_queue(word[a:b], b == len(word))
+        after = a + np.cumsum(self.widths[ids])
+        return Placed(ids, after - self.widths[ids], after)
+
+    def _merge_queue(self, part: bytes, ends: bool) -> np.ndarray:
+        """Ids of one part of a word: after each merge only the two new pairs are looked up, and the lowest of all comes next."""
+        data = np.frombuffer(part, np.uint8)
+        symbols = self.inner[data]
+        if ends:
+            symbols[-1] = self.final[data[-1]]
+        rank, n = self._pair_ranks(symbols, np.zeros(len(symbols), np.int8)), len(symbols)
+        queue = [(rank[i].item(), i) for i in np.flatnonzero(rank != NO_RANK).tolist()]
+        heapify(queue)
+        ids, before, after = symbols.tolist(), [*range(-1, n - 1)], [*range(1, n + 1)]
+        while queue:
+            lowest, i = heappop(queue)
+            j = after[i]
+            if j == n or ids[i] < 0 or self.rank_of.get((ids[i], ids[j])) != lowest:
+                continue  # one of the two has been merged since
+            ids[i], ids[j], after[i] = self.merged[lowest].item(), -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < n and (new := self.rank_of.get((ids[a], ids[b]))) is not None:
+                    heappush(queue, (new, a))
+        return np.array([x for x in ids if x >= 0], np.int64)
+
+    def _merge_rounds(self, raw: list[bytes]) -> list[np.ndarray]:
+        """Ids of many words, one pair of each in every round."""
         sizes = np.fromiter(map(len, raw), np.int64, len(raw))
         data = np.frombuffer(b"".join(raw), np.uint8)
         symbols, word = self.inner[data], np.repeat(np.arange(len(raw)), sizes)

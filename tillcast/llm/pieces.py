@@ -16,6 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillcast.llm.splicing import Placed
+
 MAX_PIECES = 500_000
 JOINED_PIECES = 4_000
 #: Where white space is longer than one space, a new word starts before the whole run.
@@ -113,6 +115,18 @@ def library_encoder(path: str, plain: bool = False) -> Callable[[list[str]], Enc
     return lambda pieces: Encoded.of([e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
+@cache
+def offset_encoder(path: str) -> Callable[[str], Placed]:
+    """The same ids for one text, with the characters at which each token starts and ends."""
+    tokenizer = _tokenizer(path)
+
+    def encode(text: str) -> Placed:
+        found = tokenizer.encode(text, add_special_tokens=False)
+        return Placed(np.array(found.ids, np.int64), *np.array(found.offsets, np.int64).reshape(-1, 2).T)
+
+    return encode
+
+
 @cache
 def spaced_encoder(path: str, plain: bool = False) -> Callable[[list[str]], Encoded]:
     """The same for byte-level vocabularies, with thousands of pieces in each call.

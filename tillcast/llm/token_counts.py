@@ -1,63 +1,35 @@
 """Exact token counts of whole texts, with huge texts encoded in overlapping chunks.
 
-A chunk reaches past the start of the next one. Both encodings then hold the
-offsets of the words they found in the shared stretch. A word that both start at
-the same place, after a space, is a stable boundary: no token of these vocabularies spans a space
-between visible characters, so everything before it is complete in the left chunk
-and everything from it on is complete in the right one. The counts are spliced there. Where a
-shared stretch has no such word (one long run without spaces), the overlap doubles until
-it has one or the text ends.
+The tokenizer gives the tokens of each chunk with their offsets. Where two chunks hold the same token at the same
+place, their tokens are joined (see ``splicing``). If they share none, the overlap widens.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillcast.llm.batches import TaskValue, map_texts
-from tillcast.llm.pieces import PieceStore, library_encoder
+from tillcast.llm.pieces import PieceStore, library_encoder, offset_encoder
+from tillcast.llm.splicing import Placed, spliced_ids
 
-CHUNK_CHARS = 16_384
+CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 TOKEN_LIMIT = 2048
 
 
-def _encode_chunk(store: PieceStore, chunk: str, at: int) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets in the whole text at which the chunk's words start, and the tokens of each."""
-    pieces = store.split(chunk)
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
-    codes = store.codes(pieces)
-    store.settle()
-    return at + np.cumsum(lengths) - lengths, store.sizes(codes)
-
-
-def count_in_chunks(store: PieceStore, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
-    """Tokens of one text, from overlapping chunks spliced at boundaries that both agree on."""
-    total, start = 0, 0
-    left = _encode_chunk(store, text[: chunk + overlap], 0)
-    begin = 0  # where the tokens not yet counted begin
-    while start + chunk < len(text):
-        cut, reach = start + chunk, overlap
-        right = _encode_chunk(store, text[cut : cut + chunk + reach], cut)
-        shared = _common_boundary(left[0], right[0], cut)
-        while shared is None and cut + reach < len(text):
-            reach *= 2
-            left = _encode_chunk(store, text[begin : cut + reach], begin)
-            right = _encode_chunk(store, text[cut : cut + max(chunk, reach) + reach], cut)
-            shared = _common_boundary(left[0], right[0], cut)
-        if shared is None:  # the left chunk has reached the end of the text
-            return total + int(left[1][left[0] >= begin].sum())
-        total += int(left[1][(left[0] >= begin) & (left[0] < shared)].sum())
-        start, begin, left = cut, shared, right
-    return total + int(left[1][left[0] >= begin].sum())
+def count_in_chunks(encode: Callable[[str], Placed], text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
+    """Tokens of one text, from overlapping chunks; ``encode`` gives a text's tokens with their offsets."""
 
+    def part(a: int, b: int) -> Placed:
+        ids, starts, ends = encode(text[a:b])
+        return Placed(ids, starts + a, ends + a)
 
-def _common_boundary(left: np.ndarray, right: np.ndarray, cut: int) -> int | None:
-    """The first place after ``cut`` where both chunks start a word."""
-    found = np.intersect1d(left[left > cut], right[right > cut], assume_unique=True)
-    return int(found[0]) if len(found) else None
+    return len(spliced_ids(len(text), part, chunk, overlap))
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -75,7 +47,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
         texts = block.column("text").to_pylist()
         codes = [store.codes(store.split(t)) if len(t) <= CHUNK_CHARS else None for t in texts]
         store.settle()
-        counts = np.array([count_in_chunks(store, t) if c is None else store.sizes(c).sum()
+        counts = np.array([count_in_chunks(offset_encoder(tokenizer_file), t) if c is None else store.sizes(c).sum()
                            for t, c in zip(texts, codes)], np.int64)
         return {"doc_id": block.column("doc_id"), "n_bytes": pc.binary_length(block.column("text")).cast(pa.int64()),
                 "n_tokens": counts, "over_limit": counts > limit}
