@@ -2,7 +2,8 @@
 
 Patterns find keyed assignments, access keys and long hexadecimal strings. Every other run of six or more
 key-like characters with a digit or mixed case is a candidate, which a small convolutional network
-judges with the characters around it. The network learns from findings labelled by the patterns. Its output is calibrated on
+judges with the characters around it. The network learns from findings labelled by the patterns, and from invented ones, so that
+tables with few secrets or none have one too. Its output is calibrated on
 findings that it hasn't learned from, and its threshold keeps a wanted share of the true ones.
 """
 
@@ -10,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-import logging
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,7 +46,10 @@ WIDTH = LEFT + VALUE + RIGHT
 SYMBOLS, DEPTH, KERNEL, FILTERS = 97, 8, 5, 24
 SAMPLE_DOCS = 20_000
 RECALL = 0.98
-LEAST_FINDINGS = 40
+#: Invented secrets that every network learns from.
+INVENTED = 200
+#: So many findings of one text are learned from at most, dealt evenly over it.
+MOST_OF_A_TEXT = 50
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -61,8 +66,14 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 def other_candidates(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     """Key-like runs with a digit or mixed case, unless a span covers all of them."""
-    found = ((m.start(), m.end()) for m in CANDIDATE.finditer(text) if KEY_LIKE.search(m[0]))
-    return [(a, b) for a, b in found if not any(s <= a and b <= e for s, e, _ in spans)]
+    out, at, reach = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(spans) and spans[at][0] <= m.start():
+            reach = max(reach, spans[at][1])
+            at += 1
+        if m.end() > reach and KEY_LIKE.search(m[0]):
+            out.append(m.span())
+    return out
 
 
 def ordinary_places(text: str, spans: list[tuple[int, int, str]], most: int = 2) -> list[tuple[int, int]]:
@@ -184,11 +195,34 @@ def train_net(x: np.ndarray, y: np.ndarray, recall: float = RECALL, steps: int =
     return net
 
 
-def fit_secret_net(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SecretNet | None:
+def with_invented(x: np.ndarray, y: np.ndarray, secrets: int = INVENTED, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Findings and their labels, with some made-up words, and random keys in the places of words; half of the keys have a name before."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice(["b", "d", "f", "gr", "h", "l", "m", "n", "pl", "r", "st", "th", "v"]) + rng.choice(["a", "e", "i", "o", "u", "er", "on", "in"]) for _ in range(rng.randint(2, 5)))
+    text = " ".join(word() for _ in range(secrets))
+    x = np.concatenate([x, windows(text, [m.span() for m in re.finditer(r"\w{8,}", text)])])
+    y = np.r_[y, np.zeros(len(x) - len(y))]
+    codes = lambda part: np.frombuffer(part.encode(), np.uint8) - 30
+    planted = x[rng.choices(np.flatnonzero(y == 0), k=secrets)]
+    for row in planted:
+        key = codes("".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(8, VALUE))))
+        row[LEFT : LEFT + VALUE] = 0
+        row[LEFT : LEFT + len(key)] = key
+        if rng.random() < 0.5:
+            name = codes(" " + rng.choice(KEYWORDS) + rng.choice(["=", ": ", " = ", '="']))
+            row[LEFT - len(name) : LEFT] = name
+    return np.concatenate([x, planted]), np.r_[y, np.ones(secrets)]
+
+
+def _some(places: list, most: int = MOST_OF_A_TEXT) -> list:
+    return places[:: -(-len(places) // most) or 1]
+
+
+def fit_secret_net(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SecretNet:
     """A network from the findings in about ``sample_docs`` documents with a pattern match and as many without one.
 
     The patterns' values are the true findings. Their counterparts are the longest plain words and
-    numbers of the texts. If all of ``docs`` together hold too few of either, there is no network, and a warning says so.
+    numbers of the texts. Invented findings always join them, so ``docs`` may hold few or none.
     """
 
     def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +230,7 @@ def fit_secret_net(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SecretNet
             rows, labels = [], []
             for text in block.column("text").to_pylist():
                 spans = pattern_spans(text)
-                values = [(e - len(re.search(r"[A-Za-z0-9+/_.=-]+$", text[s:e])[0]), e) for s, e, _ in spans]
+                values = [(e - len(re.search(r"[A-Za-z0-9+/_.=-]+$", text[s:e])[0]), e) for s, e, _ in _some(spans)]
                 words = ordinary_places(text, spans)
                 rows.append(windows(text, values + words))
                 labels += [1] * len(values) + [0] * len(words)
@@ -209,10 +243,7 @@ def fit_secret_net(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SecretNet
     x = np.frombuffer(b"".join(found.column("x").to_pylist()), np.int8).reshape(-1, WIDTH)
     y = found.column("y").to_numpy().astype(float)
     order = np.lexsort(x.T)  # tasks end in any order
-    if min(y.sum(), (1 - y).sum()) < LEAST_FINDINGS:
-        logging.getLogger(__name__).warning("Secrets are found by patterns only: %d labelled secrets and %d plain words, %d of each needed", y.sum(), (1 - y).sum(), LEAST_FINDINGS)
-        return None
-    return train_net(x[order], y[order])
+    return train_net(*with_invented(x[order], y[order]))
 
 
 def find_secrets(texts: list[str], net: SecretNet | None) -> list[list[tuple[int, int, str]]]:
