@@ -69,12 +69,13 @@ def base_failed() -> Column:
 def thresholds(measured: DataFrame) -> DataFrame:
     """The allowed range of each ratio per ``lang`` and ``source``, from mergeable quantile sketches.
 
-    Documents that fail the fixed rules don't count. A pair with fewer than ``MIN_GROUP`` documents takes the
-    merged sketches of its language. The range reaches ``SPREADS`` interquartile ranges beyond the quartiles.
+    Documents that fail the fixed rules don't count. The range reaches ``SPREADS`` interquartile ranges beyond the
+    quartiles. A pair with fewer than ``MIN_GROUP`` documents has quartiles between its own and those of its language's
+    merged sketches, the nearer to its own the more documents it has.
 
     Junk in more than a quarter of a source moves a quartile. So a range reaches no further than the wider of two others:
-    that of the language's other sources, if they have ``MIN_GROUP`` documents, and that around the median by the
-    narrower half of the middle documents. The second leaves room to a source unlike all others.
+    that of the language's other sources, which counts in part while they have fewer than ``MIN_GROUP`` documents, and that around
+    the median by the narrower half of the middle documents. The second leaves room to a source unlike all others.
     """
     names = list(LEAST_SPREAD)
     groups = (measured.where(~base_failed()).select("lang", "source", *[c.alias(n) for n, c in _ratios().items()])
@@ -86,19 +87,22 @@ def thresholds(measured: DataFrame) -> DataFrame:
         merge = F.kll_merge_agg_double(name)
         merged |= {f"all_{name}": merge.over(language), f"before_{name}": merge.over(before), f"after_{name}": merge.over(after)}
     limits = []
+    share, other_share = (F.least(F.col(n) / MIN_GROUP, F.lit(1.0)) for n in ("n", "n_others"))
+    between = lambda part, a, b: part * a + (1 - part) * b
     for name in names:
         least = F.lit(LEAST_SPREAD[name])
         quantiles = lambda sketch: [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75)]
-        low, middle, high = quantiles(F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}")))
+        low, middle, high = [between(share, own, common) for own, common in zip(quantiles(F.col(name)), quantiles(F.col(f"all_{name}")))]
         reach = SPREADS * F.greatest(high - low, least)
         inner = (SPREADS + 0.5) * F.greatest(2 * F.least(middle - low, high - middle), least)
         first, last = F.col(f"before_{name}"), F.col(f"after_{name}")
-        others = F.when(F.col("n_others") >= MIN_GROUP, F.when(F.col("has_before") & F.col("has_after"), F.kll_sketch_merge_double(first, last)).when(F.col("has_before"), first).otherwise(last))
+        others = F.when(F.col("has_before") & F.col("has_after"), F.kll_sketch_merge_double(first, last)).when(F.col("has_before"), first).when(F.col("has_after"), last)
         other_low, _, other_high = quantiles(others)
         other_reach = SPREADS * F.greatest(other_high - other_low, least)
-        limits.append(F.struct(
-            (F.greatest(low - reach, F.least(middle - inner, other_low - other_reach)) if name in TWO_SIDED else F.lit(0.0)).alias("low"),
-            F.least(high + reach, F.greatest(middle + inner, other_high + other_reach)).alias("high")).alias(name))
+        # without other sources their range is null, which greatest and least leave out
+        lowest = F.least(middle - inner, between(other_share, other_low - other_reach, middle - inner))
+        highest = F.greatest(middle + inner, between(other_share, other_high + other_reach, middle + inner))
+        limits.append(F.struct((F.greatest(low - reach, lowest) if name in TWO_SIDED else F.lit(0.0)).alias("low"), F.least(high + reach, highest).alias("high")).alias(name))
     merged |= {"has_before": F.count("*").over(before) > 0, "has_after": F.count("*").over(after) > 0}
     return groups.withColumns(merged).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*limits).alias("limits"))
 
