@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import prose, table
+from tillcast.llm import exchange
 from tillcast.llm.components import connected_components
 from tillcast.llm.ngram_join import choose_bands, ngram_join
 from tillcast.llm.repeated_passages import repeat_report
@@ -48,7 +49,9 @@ def test_similar_texts_of_odd_rows(spark, limit):
     assert ngram_join(docs).count() == docs.count()
 
 
-def test_repeats_against_a_scan_in_order(spark):
+@pytest.mark.parametrize("part_bytes", [exchange.PART_BYTES, 2_000])
+def test_repeats_against_a_scan_in_order(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(exchange, "PART_BYTES", part_bytes)
     rows = [(r.doc_id, r.text) for r in table(spark).where("doc_id is not null").dropDuplicates(["doc_id"]).collect()]
     got = {r.doc_id: r for r in repeat_report(table(spark, rows)).collect()}
     seen = set()

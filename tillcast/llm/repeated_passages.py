@@ -4,10 +4,11 @@ A passage repeats where its windows of 20 words do. They are found in two steps:
 
 1. Each 20-word window names its smallest 8-word prefix hash. Equal windows name the same one, so windows whose prefix
    stands in one place only can't repeat, and are done.
-2. The others are split by the hash of all 20 words into as many parts as a shuffle has. In each part, the first of equal
+2. The others are split into parts by the hash of all 20 words. In each part, the first of equal
    windows in order of document and place is the original.
 
-Documents are dealt into groups by id once, and that one exchange serves all steps. Groups
+Documents are dealt into groups by id once, and that one exchange serves all steps. The numbers of groups and parts follow the
+size of the texts, so that each fits a task's memory however many partitions a shuffle has. Groups
 send packed lists instead of single suffixes, and each prefix or window only once however often
 it occurs in the group, so that a passage in a third of all documents is no burden to one task.
 Windows are compared by 64-bit hashes of their words.
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillcast.llm.exchange import cut_sizes
 from tillcast.llm.words import hash_windows, hash_words, word_places
 
 WINDOW = 20
@@ -95,9 +97,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX,
     texts. ``text`` keeps the white space before words that stay. With ``counts``, the columns ``n_words`` and ``n_removed`` are
     added, or replace those of that name. Null and short texts stay as they are. A null id counts as the smallest.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = 4 * parts
+    groups, parts = cut_sizes(docs)
+    groups = max(groups, parts)
     if counts:
         docs = docs.drop("n_words", "n_removed")
     group_column = "_".join(["group", *docs.columns])  # a name that no column has
