@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import ramp, sales_rows
+from tillcast.config import ForecastConfig
 from tillcast.operators import evaluation as ev
 from tillcast.operators import panel as pnl
 from tillcast.operators import split
@@ -103,6 +104,16 @@ def test_series_length_edges(spark):
     assert build_features(ramp(spark, days=36)).count() == 1
 
 
+@pytest.mark.parametrize("cfg", [ForecastConfig(), ForecastConfig(lags=(1, 7), windows=(7, 14), promo_window=10)])
+def test_complete_rows_have_no_null_and_need_no_rolling_window(spark, cfg):
+    """Also where a window looks back further than every lag."""
+    table = build_features(ramp(spark, days=60), cfg, drop=False)
+    kept = build_features(ramp(spark, days=60), cfg)
+    assert sorted(kept.collect()) == sorted(table.dropna().collect())
+    if max(cfg.lags) >= max(cfg.windows):
+        assert "stddev" not in kept.select("date")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_zero_lagged_price_drops_row(spark):
     base = ramp(spark, days=36)
     zero = base.withColumn("avg_price", F.when(F.col("date") == D(2025, 1, 22), 0.0)
