@@ -69,12 +69,12 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_cutoff_date(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Exact 0.8 date quantile of the feature table over rows, and the split sizes."""
-    return split.split_summary(materialize(build_features(read_sales(spark, data_dir))), fraction)
+    return split.split_summary(materialize(build_features(read_sales(spark, data_dir)).select("date")), fraction)
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Approximate cutoff date (percentile_approx) with exact split sizes."""
-    return split.approx_split_summary(materialize(build_features(read_sales(spark, data_dir))),
+    return split.approx_split_summary(materialize(build_features(read_sales(spark, data_dir)).select("date")),
                                       fraction)
 
 
