@@ -58,7 +58,7 @@ def candidate_forecast_scores(spark: SparkSession, data_dir: str, cfg: ForecastC
     panel = pnl.dense_panel(materialize(pnl.daily_rollup(read_sales(spark, data_dir))), unsold=False)
     table = feat.add_features(panel, cfg)
     seasonal = ev.seasonal_lag_columns(cfg)
-    extended = table.withColumns(seasonal).dropna(subset=table.columns)
+    extended = feat.drop_incomplete(table.withColumns(seasonal), cfg)
     forecasts = (ev.naive_lag(cfg), [F.col(c) for c in seasonal], [F.col("rolling_mean_7")] * cfg.horizon)
     errors = materialize(ev.daily_errors(extended, dict(zip(CANDIDATES, forecasts))))
     position = F.array_position(F.array(*[F.lit(m) for m in CANDIDATES]), F.col("model")).cast("int")
