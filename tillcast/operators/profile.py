@@ -50,6 +50,15 @@ def null_counts(df: DataFrame) -> DataFrame:
     return unpivot_one_row(row, df.columns, "null_count")
 
 
+def gather_equal_rows(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one partition, for grouping by whole rows.
+
+    Most rows are distinct, so grouping them before the shuffle would hold nearly all rows of an input file in memory.
+    Decimals are left out: grouping takes 0.0 and -0.0 as equal and would shuffle again.
+    """
+    return df.repartition(*[f.name for f in df.schema.fields if not isinstance(f.dataType, (T.DoubleType, T.FloatType))])
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """rows, distinct_rows (nulls compare equal) and duplicates = rows - distinct_rows."""
     groups = df.groupBy(*df.columns).count()

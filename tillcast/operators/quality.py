@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tillcast.config import SERIES_KEYS
 from tillcast.functions.calendar import day_number
 from tillcast.functions.stats import ratio
+from tillcast.operators.profile import gather_equal_rows
 
 # Labels that tills spell with varying case and outer spaces.
 SPELLED_LABELS = ("category", "sub_category", "promotion_type", "holiday_type", "weather_condition")
@@ -22,7 +23,7 @@ SPELLED_LABELS = ("category", "sub_category", "promotion_type", "holiday_type",
 
 def remove_exact_duplicates(sales: DataFrame) -> DataFrame:
     """One row per distinct whole row (nulls equal); resends with other content stay."""
-    return sales.dropDuplicates()
+    return gather_equal_rows(sales).dropDuplicates()
 
 
 def latest_versions(sales: DataFrame) -> DataFrame:
