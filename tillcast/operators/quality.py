@@ -92,10 +92,9 @@ def unusual_records(sales: DataFrame, limit: float = 10.0) -> DataFrame:
 def record_id_conflicts(sales: DataFrame) -> DataFrame:
     """Record ids seen with two or more distinct rows, with their copies and unit values.
 
-    Copies are counted per distinct row first (partial aggregation collapses
-    repeated copies map-side), then summarised per record id.
+    Copies are counted per distinct row first, then summarised per record id.
     """
-    rows = sales.groupBy(*sales.columns).agg(F.count("*").alias("_copies"))
+    rows = gather_equal_rows(sales).groupBy(*sales.columns).agg(F.count("*").alias("_copies"))
     per = rows.groupBy("record_id").agg(
         F.count("*").alias("versions"),
         F.sum("_copies").cast("bigint").alias("copies"),
