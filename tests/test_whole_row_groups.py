@@ -17,7 +17,7 @@ def repeated(spark):
     return sales_rows(spark, [{**day, "revenue": 0.0}, {**day, "revenue": -0.0}, {**day, "revenue": 0.0, "units_sold": 2}])
 
 
-@pytest.mark.parametrize("job", [qa.remove_exact_duplicates, qa.record_id_conflicts])
+@pytest.mark.parametrize("job", [pf.duplicate_count, qa.remove_exact_duplicates, qa.record_id_conflicts])
 def test_rows_are_not_grouped_before_their_shuffle(spark, job):
     plan = job(repeated(spark))._jdf.queryExecution().executedPlan().toString()
     after, before = plan.rsplit("Exchange hashpartitioning", 1)  # the plan starts with its last step

@@ -61,7 +61,7 @@ def gather_equal_rows(df: DataFrame) -> DataFrame:
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """rows, distinct_rows (nulls compare equal) and duplicates = rows - distinct_rows."""
-    groups = df.groupBy(*df.columns).count()
+    groups = gather_equal_rows(df).groupBy(*df.columns).count()
     return groups.agg(F.sum("count").cast("bigint").alias("rows"),
                       F.count("*").alias("distinct_rows")).select(
         "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicates"))
