@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -30,3 +31,14 @@ def test_equal_rows_meet(spark):
     assert qa.remove_exact_duplicates(rows).count() == 2
     found = qa.record_id_conflicts(rows).first()
     assert (found.versions, found.copies, found.units_values) == (2, 3, [1, 2])
+
+
+def test_distinct_values_of_every_type_are_counted_without_text(spark):
+    rows = spark.createDataFrame(
+        [(1, 0.0, "a", dt.date(2025, 1, 1), True), (2, -0.0, "A", dt.date(2025, 1, 2), True), (2, float("nan"), "a ", None, False),
+         (None, float("nan"), None, None, None), (3, 1.5, "a", dt.date(2025, 1, 1), None)],
+        "i int, d double, s string, day date, b boolean")
+    counts = pf.distinct_counts(rows)
+    assert {r.column_name: r.distinct_values for r in counts.collect()} == {"i": 3, "d": 3, "s": 3, "day": 2, "b": 2}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"cast\(b#\d+ as string\)", plan) and not re.search(r"cast\((i|d|day)#\d+ as string\)", plan)

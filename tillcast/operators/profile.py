@@ -109,25 +109,30 @@ def distinct_values(df: DataFrame, cols: tuple[str, ...] = LABEL_COLUMNS) -> Dat
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column.
 
-    Values are unpivoted to text (doubles normalised so -0.0 equals 0.0),
-    de-duplicated per (column, value) with map-side partial aggregation, then
-    counted per column.
+    Values are unpivoted, de-duplicated per (column, value) with map-side partial aggregation, then
+    counted per column. Numbers, dates and times stand as one whole number each, which takes far less memory than text.
     """
-    def as_text(f: T.StructField) -> Column:
+    def as_number(f: T.StructField) -> Column | None:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = c + F.lit(0.0)
+            # The hash of a single number is one-to-one, and equal for 0.0 and -0.0.
+            return F.when(c.isNotNull(), F.xxhash64(c.cast("double")))
         if isinstance(f.dataType, T.TimestampType):
-            c = F.unix_micros(c)  # local text repeats when clocks are set back
-        return c.cast("string")
-
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value"))
-        for f in df.schema.fields])).alias("p")).select("p.*")
-    per = long.where(F.col("value").isNotNull()).distinct().groupBy("column_name").agg(
-        F.count("*").alias("distinct_values"))
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    return names.join(per, "column_name", "left").select(
+            return F.unix_micros(c)
+        if isinstance(f.dataType, T.DateType):
+            return F.unix_date(c).cast("bigint")
+        return c.cast("bigint") if isinstance(f.dataType, T.IntegralType) else None
+
+    cells = []
+    for position, f in enumerate(df.schema.fields):
+        number = as_number(f)
+        text = F.col(f.name).cast("string") if number is None else F.lit(None).cast("string")
+        cells.append(F.struct(F.lit(position).alias("position"), (F.lit(None).cast("bigint") if number is None else number).alias("number"),
+                              text.alias("text")))
+    values = df.select(F.inline(F.array(*cells))).where(F.col("number").isNotNull() | F.col("text").isNotNull())
+    per = values.distinct().groupBy("position").agg(F.count("*").alias("distinct_values"))
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "position int, column_name string")
+    return names.join(per, "position", "left").select(
         "column_name", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
 
 
