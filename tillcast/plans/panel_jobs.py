@@ -14,12 +14,13 @@ from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.operators import features as feat
 from tillcast.operators import panel as pnl
 from tillcast.operators import split
+from tillcast.operators.series_arrays import complete_features
 from tillcast.sources.storage import materialize
 from tillcast.sources.tables import read_sales
 
 
 def build_features(sales: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
-                   with_targets: bool = True, drop: bool = True) -> DataFrame:
+                   with_targets: bool = True, drop: bool = True, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Sales records -> the 49-column feature table (one lazy plan).
 
     Rollup, one row per day of each series sold, per-series fills, shared calendar, calendar parts,
@@ -27,9 +28,11 @@ def build_features(sales: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
     drop of incomplete rows. The rollup feeds the grid bounds, the grid join
     and the calendar, so it is materialised once instead of re-aggregating
     the raw records three times. Pairs that never had a sale have no price, so
-    they could only be dropped again.
+    they could only be dropped again. Readers of few ``columns`` name them, so that no others are made.
     """
     rollup = materialize(pnl.daily_rollup(sales))
+    if drop and with_targets:
+        return complete_features(rollup, cfg, columns)
     panel = pnl.dense_panel(rollup, unsold=False)
     table = feat.add_features(panel, cfg, with_targets)
     return feat.drop_incomplete(table, cfg) if drop else table
@@ -69,12 +72,12 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_cutoff_date(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Exact 0.8 date quantile of the feature table over rows, and the split sizes."""
-    return split.split_summary(materialize(build_features(read_sales(spark, data_dir)).select("date")), fraction)
+    return split.split_summary(materialize(build_features(read_sales(spark, data_dir), columns=("date",))), fraction)
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Approximate cutoff date (percentile_approx) with exact split sizes."""
-    return split.approx_split_summary(materialize(build_features(read_sales(spark, data_dir)).select("date")),
+    return split.approx_split_summary(materialize(build_features(read_sales(spark, data_dir), columns=("date",))),
                                       fraction)
 
 
@@ -102,7 +105,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_matrix(spark: SparkSession, data_dir: str, split_name: str = "train",
                  cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keys, the 23 model features as one double array, and the seven targets."""
-    ft = materialize(build_features(read_sales(spark, data_dir), cfg))
+    ft = materialize(build_features(read_sales(spark, data_dir), cfg, columns=(*cfg.keys, "date", *cfg.features, *cfg.targets)))
     train, test = split.time_split(ft, cfg.split_fraction)
     part = train if split_name == "train" else test
     return matrix(part, cfg)
