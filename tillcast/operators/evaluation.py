@@ -7,6 +7,8 @@ a grouped aggregate, so only partial totals are shuffled.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,19 +37,17 @@ def naive_forecast(features: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG,
 
 
 def seasonal_lag_columns(cfg: ForecastConfig = DEFAULT_CONFIG) -> dict[str, Column]:
-    """Units of date + h - naive_lag for h = 1..horizon, as per-series lags of the dense panel.
+    """Units of date + h - naive_lag for h = 1..horizon, the same weekday's: lags of ``naive_lag - h`` days.
 
-    Row offsets equal days in the dense panel, so the same-weekday value is
-    a lag of ``naive_lag - h`` rows; no join back to the panel is needed.
+    The feature rows need those lags (``seasonal_lags``).
     """
-    from tillcast.operators.panel import series_window
-
-    w = series_window()
-    out = {}
-    for h in range(1, cfg.horizon + 1):
-        k = cfg.naive_lag - h
-        out[f"_seasonal_{h}"] = F.col("units_sold") if k == 0 else F.lag("units_sold", k).over(w)
-    return out
+    return {f"_seasonal_{h}": F.col(f"units_sold_lag_{cfg.naive_lag - h}" if h != cfg.naive_lag else "units_sold")
+            for h in range(1, cfg.horizon + 1)}
+
+
+def seasonal_lags(cfg: ForecastConfig = DEFAULT_CONFIG) -> ForecastConfig:
+    """``cfg`` with every lag that ``seasonal_lag_columns`` reads."""
+    return replace(cfg, lags=tuple(sorted({*cfg.lags, *(cfg.naive_lag - h for h in range(1, cfg.horizon + 1) if h != cfg.naive_lag)})))
 
 
 def naive_lag(cfg: ForecastConfig = DEFAULT_CONFIG) -> list[Column]:

@@ -14,8 +14,6 @@ from tillcast.config import DEFAULT_CONFIG, ForecastConfig
 from tillcast.functions.calendar import day_number
 from tillcast.functions.stats import ratio
 from tillcast.operators import evaluation as ev
-from tillcast.operators import features as feat
-from tillcast.operators import panel as pnl
 from tillcast.operators import split
 from tillcast.plans.panel_jobs import DENSE_DAILY_PANEL_SQL, FEATURE_TABLE_SQL, build_features
 from tillcast.sources.storage import materialize
@@ -27,14 +25,15 @@ CANDIDATES = ("naive_lag7", "seasonal_naive", "rolling_mean_7")
 def holdout_features(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Keys, last week's units, the targets and ``keep`` of the test rows."""
-    columns = [*cfg.keys, "date", f"units_sold_lag_{cfg.naive_lag}", *cfg.targets, *keep]
-    return split.test_rows(materialize(build_features(read_sales(spark, data_dir), cfg).select(columns)),
+    columns = (*cfg.keys, "date", f"units_sold_lag_{cfg.naive_lag}", *cfg.targets, *keep)
+    return split.test_rows(materialize(build_features(read_sales(spark, data_dir), cfg, columns=columns).select(*columns)),
                            cfg.split_fraction)
 
 
 def naive_errors(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Stored error totals of the naive forecast per date and horizon (and ``by``), all dates."""
-    features = build_features(read_sales(spark, data_dir))
+    cfg = DEFAULT_CONFIG
+    features = build_features(read_sales(spark, data_dir), cfg, columns=("date", f"units_sold_lag_{cfg.naive_lag}", *cfg.targets, *by))
     return materialize(ev.daily_errors(features, {"naive_lag7": ev.naive_lag()}, by))
 
 
@@ -52,13 +51,14 @@ def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_forecast_scores(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """WAPE and MAE per rule and horizon, with pooled and mean-over-horizon WAPE.
 
-    The seasonal-naive inputs are extra lags computed in the same per-series
-    window pass as the features, so the panel is built once.
+    The seasonal-naive inputs are extra lags made in the same pass as the
+    features, so those are built once.
     """
-    panel = pnl.dense_panel(materialize(pnl.daily_rollup(read_sales(spark, data_dir))), unsold=False)
-    table = feat.add_features(panel, cfg)
+    with_lags = ev.seasonal_lags(cfg)
+    units = ("units_sold", *[f"units_sold_lag_{k}" for k in with_lags.lags])
+    table = build_features(read_sales(spark, data_dir), with_lags, columns=("date", *units, "rolling_mean_7", *cfg.targets))
     seasonal = ev.seasonal_lag_columns(cfg)
-    extended = feat.drop_incomplete(table.withColumns(seasonal), cfg)
+    extended = table.withColumns(seasonal)
     forecasts = (ev.naive_lag(cfg), [F.col(c) for c in seasonal], [F.col("rolling_mean_7")] * cfg.horizon)
     errors = materialize(ev.daily_errors(extended, dict(zip(CANDIDATES, forecasts))))
     position = F.array_position(F.array(*[F.lit(m) for m in CANDIDATES]), F.col("model")).cast("int")
