@@ -37,7 +37,7 @@ def forecast_two_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_report(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """How far each model feature moved between the training and the test period."""
-    features = materialize(build_features(read_sales(spark, data_dir), cfg).select("date", *cfg.features))
+    features = materialize(build_features(read_sales(spark, data_dir), cfg, columns=("date", *cfg.features)))
     in_test = day_number("date") > split.cutoff_value(features, cfg.split_fraction)
     return drift.feature_drift(features.withColumn("in_test", in_test), cfg.features)
 
@@ -49,7 +49,8 @@ def as_known_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig =
     known = sales.where(F.unix_micros("loaded_at") < forecast_day_end).groupBy(*cfg.keys, "date").agg(
         F.sum("units_sold").alias("known_units")).withColumn("date", F.date_add("date", cfg.naive_lag))
     hindsight = F.col(f"units_sold_lag_{cfg.naive_lag}")
-    rows = build_features(sales, cfg).select(*cfg.keys, "date", hindsight, *cfg.targets).join(
+    columns = (*cfg.keys, "date", f"units_sold_lag_{cfg.naive_lag}", *cfg.targets)
+    rows = build_features(sales, cfg, columns=columns).select(*columns).join(
         known, [*cfg.keys, "date"], "left").withColumn("known_units", F.coalesce("known_units", F.lit(0)))
     rows = rows.withColumn("differs", F.col("known_units") != hindsight)
     errors = materialize(ev.daily_errors(
